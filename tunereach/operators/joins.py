@@ -1,0 +1,26 @@
+"""Joins against dimension tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) shipped whole to every task; beyond it the join shuffles.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (reads no more than max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, on: list[str] | str, how: str = "left",
+                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join facts to a dimension, broadcasting it only when its row count is within ``max_rows``.
+
+    The dimension must be unique on ``on`` for the join never to multiply
+    fact rows. Beyond the bound the plan falls back to a shuffled join, which
+    adaptive execution may still turn into a broadcast at run time.
+    """
+    side = F.broadcast(dimension) if is_small(dimension, max_rows) else dimension
+    return facts.join(side, on=on, how=how)
