@@ -75,14 +75,22 @@ def latest_channel_counters(counters: DataFrame) -> DataFrame:
     smaller name. The order is total, so the result does not depend on how
     observations were batched.
     """
-    key = F.struct(
+    return smallest_by(counters.withColumn("k", channel_order_key()), ["channel_id"], "k", CHANNEL_COLUMNS)
+
+
+def channel_order_key() -> Column:
+    """Sort key whose smallest value is the observation to keep for a channel.
+
+    Later observation first, then more subscribers, then more views, then the
+    smaller name (a null count or name loses).
+    """
+    return F.struct(
         (-F.unix_micros("observed_at")).alias("a"),
         F.coalesce(-F.col("total_subscribers"), F.lit(LONG_MAX)).alias("s"),
         F.coalesce(-F.col("total_views"), F.lit(LONG_MAX)).alias("v"),
         F.col("channel_name").isNull().alias("n0"),
         F.col("channel_name").alias("n"),
     )
-    return smallest_by(counters.withColumn("k", key), ["channel_id"], "k", CHANNEL_COLUMNS)
 
 
 def smallest_by(df: DataFrame, keys: list[str], order: str, columns: list[str]) -> DataFrame:

@@ -8,6 +8,7 @@ Python UDF, and no web UI.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -38,12 +40,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Models, merged tables and stream checkpoints are written below it, so that
-    they survive the loss of any executor. The setting (or a checkpoint folder
-    set on the context) must be present; jobs never fall back to a
-    machine-local folder.
+    they survive the loss of any executor. On a cluster the setting (or a
+    checkpoint folder set on the context) must be present; only a local-mode
+    session, whose executors share the machine, gets a fresh folder of its own.
     """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path and context.master.startswith("local"):
+        # In local mode the machine's own disk is the shared folder.
+        path = tempfile.mkdtemp(prefix="tunereach-")
+        context.setCheckpointDir(path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     if not context.getCheckpointDir():
