@@ -9,3 +9,11 @@ inside tasks is Unicode normalisation and the per-channel stream state.
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming", "ml"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to Python workers by value, so that tasks run
+# even where the package is not installed on the executors.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -82,14 +82,16 @@ def decode_messages(topic: DataFrame) -> DataFrame:
     )
 
 
-def decode_topic(topic: DataFrame) -> DataFrame:
+def decode_topic(topic: DataFrame, distinct: bool = True) -> DataFrame:
     """Typed events plus a reject reason for each distinct record.
 
     ``reason`` is null for a usable event, else ``not_json``,
     ``missing_video_id`` or ``bad_published_at`` (the first that applies).
     Extra columns ``text`` and ``value_hash`` serve rejects and delivery reports.
+    With ``distinct`` off, records captured twice are not collapsed (streams
+    that deduplicate by event time do it themselves).
     """
-    parsed = parse_messages(distinct_positions(topic))
+    parsed = parse_messages(distinct_positions(topic) if distinct else topic)
     published = parse_instant(F.col("e.published_at"))
     reason = (F.when(~F.col("is_object"), F.lit("not_json"))
               .when(F.col("e.video_id").isNull(), F.lit("missing_video_id"))

@@ -42,27 +42,33 @@ def read_chart_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def number_lines(text: DataFrame, name: str = "line") -> DataFrame:
-    """Physical 1-based line numbers for a text scan, without gathering a file in one task.
+    """Physical 1-based line numbers for a text scan, without gathering a file in one task."""
+    tagged = text.select("value", F.col("_metadata.file_path").alias("file_path"),
+                         F.col("_metadata.file_name").alias("file_name"),
+                         F.col("_metadata.file_block_start").alias("block_start"))
+    return number_rows(tagged, name)
+
+
+def number_rows(tagged: DataFrame, name: str = "line") -> DataFrame:
+    """Line numbers for rows carrying ``file_path`` and ``block_start`` straight from a text scan.
 
     Lines of one file split are read in order, so ``monotonically_increasing_id``
-    taken right at the scan is consecutive within a split. A small table of
+    taken right after the scan is consecutive within a split. A small table of
     line counts per (file, split start) gives each split its first line number
     through a running sum; that table has one row per split and is broadcast
     back to the lines.
     """
     from pyspark.sql import Window
 
-    tagged = text.select("value", F.col("_metadata.file_path").alias("file_path"),
-                         F.col("_metadata.file_name").alias("file_name"),
-                         F.col("_metadata.file_block_start").alias("block_start"),
-                         F.monotonically_increasing_id().alias("_pos"))
+    tagged = tagged.withColumn("_pos", F.monotonically_increasing_id())
     splits = (tagged.groupBy("file_path", "block_start")
               .agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first_pos")))
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
     numbered = tagged.join(F.broadcast(splits.drop("n")), ["file_path", "block_start"])
     line = F.col("lines_before") + (F.col("_pos") - F.col("first_pos")) + 1
-    return numbered.select("value", "file_path", "file_name", line.cast("long").alias(name))
+    keep = [c for c in tagged.columns if c not in ("_pos", "block_start")]
+    return numbered.select(*keep, line.cast("long").alias(name))
 
 
 def _parse_csv_lines(lines: DataFrame) -> DataFrame:
