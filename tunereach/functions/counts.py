@@ -32,4 +32,5 @@ def to_count(column: Column | str, rounded: bool = True) -> Column:
     value = F.expm1(_col(column))
     if not rounded:
         return value
-    return F.greatest(F.round(value, 0), F.lit(0.0)).try_cast("long")
+    # greatest() skips nulls, so keep a null prediction null explicitly.
+    return F.when(value.isNotNull(), F.greatest(F.round(value, 0), F.lit(0.0))).try_cast("long")
