@@ -50,14 +50,13 @@ def distinct_positions(topic: DataFrame) -> DataFrame:
 def parse_messages(topic: DataFrame) -> DataFrame:
     """Parse each topic record against the event schema, keeping what later steps need.
 
-    Adds ``text`` (valid-UTF-8 view of the bytes), ``is_object`` (the bytes are
-    UTF-8 text of a JSON object), ``value_hash`` (to compare deliveries cheaply)
-    and the parsed struct ``e``. Rows are not deduplicated here.
+    Adds ``is_object`` (the bytes are UTF-8 text of a JSON object),
+    ``value_hash`` (to compare deliveries cheaply) and the parsed struct ``e``.
+    Rows are not deduplicated here.
     """
     raw = F.col("value").cast("string")
     valid_utf8 = F.coalesce(F.is_valid_utf8(raw), F.lit(False))
     return (topic
-            .withColumn("text", message_text(F.col("value")))
             .withColumn("is_object", valid_utf8 & F.coalesce(is_json_object(raw), F.lit(False)))
             .withColumn("value_hash", F.struct(F.xxhash64("value").alias("h"),
                                                F.coalesce(F.length("value"), F.lit(-1)).alias("n")))
@@ -83,22 +82,32 @@ def decode_messages(topic: DataFrame) -> DataFrame:
 
 
 def decode_topic(topic: DataFrame, distinct: bool = True) -> DataFrame:
-    """Typed events plus a reject reason for each distinct record.
+    """Typed events plus a reject reason for each record.
 
     ``reason`` is null for a usable event, else ``not_json``,
     ``missing_video_id`` or ``bad_published_at`` (the first that applies).
-    Extra columns ``text`` and ``value_hash`` serve rejects and delivery reports.
-    With ``distinct`` off, records captured twice are not collapsed (streams
-    that deduplicate by event time do it themselves).
+    Extra columns: ``text`` (the raw text, kept for rejects only) and
+    ``value_hash`` (to compare deliveries cheaply).
+
+    The JSON text is parsed once per record. The typed row is produced by a
+    one-element ``inline``: a generator's output cannot be substituted into
+    later filters, so the validity filter of clean events stays above it
+    instead of being pushed down and re-parsing the text once per predicate.
+
+    With ``distinct`` (the default) a record captured twice is kept once; a
+    job that only needs one row per video can skip that shuffle, because
+    copies share their delivery order and never change a winner.
     """
-    parsed = parse_messages(distinct_positions(topic) if distinct else topic)
+    parsed = parse_messages(topic)
     published = parse_instant(F.col("e.published_at"))
     reason = (F.when(~F.col("is_object"), F.lit("not_json"))
               .when(F.col("e.video_id").isNull(), F.lit("missing_video_id"))
               .when(published.isNull(), F.lit("bad_published_at")))
-    typed = parsed.select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "text", "value_hash",
+    row = F.struct(
+        F.col("kafka_partition").alias("kafka_partition"), F.col("kafka_offset").alias("kafka_offset"),
+        F.col("kafka_ts").alias("kafka_ts"), F.col("value_hash").alias("value_hash"),
         reason.alias("reason"),
+        F.when(reason.isNotNull(), F.coalesce(message_text(F.col("value")), F.lit(""))).alias("text"),
         F.col("e.video_id").alias("video_id"), F.col("e.title").alias("title"),
         F.col("e.description").alias("description"), published.alias("published_at"),
         F.col("e.channel_info.channel_id").alias("channel_id"),
@@ -107,6 +116,9 @@ def decode_topic(topic: DataFrame, distinct: bool = True) -> DataFrame:
         integer_text(F.col("e.channel_info.total_views")).alias("total_views"),
         F.col("e.music_track.title").alias("music_title"), F.col("e.music_track.artist").alias("music_artist"),
     )
+    typed = parsed.select(F.inline(F.array(row)))
+    if distinct:
+        typed = typed.dropDuplicates(POSITION)
     return calendar_features(typed, "published_at")
 
 
@@ -118,8 +130,7 @@ def clean_events(decoded: DataFrame) -> DataFrame:
 def message_rejects(decoded: DataFrame) -> DataFrame:
     """Records that cannot become clean events, with the reason and the raw text."""
     return (decoded.filter(F.col("reason").isNotNull())
-            .select("kafka_partition", "kafka_offset", "kafka_ts", "reason",
-                    F.coalesce(F.col("text"), F.lit("")).alias("raw")))
+            .select("kafka_partition", "kafka_offset", "kafka_ts", "reason", F.col("text").alias("raw")))
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
@@ -143,11 +154,15 @@ def winning_deliveries(events: DataFrame, columns: list[str] | None = None) -> D
 
 
 def dedupe_events(decoded: DataFrame) -> DataFrame:
-    """Winning position per video, number of deliveries and whether they are byte-identical."""
+    """Winning position per video, number of deliveries and whether they are byte-identical.
+
+    Deliveries are counted as distinct positions, so ``decoded`` may keep
+    records captured twice.
+    """
     clean = decoded.filter(F.col("reason").isNull())
     winner = F.max(F.struct(*DELIVERY_ORDER)).alias("w")
     return (clean.groupBy("video_id")
-            .agg(winner, F.count(F.lit(1)).alias("deliveries"),
+            .agg(winner, F.countDistinct("kafka_partition", "kafka_offset").alias("deliveries"),
                  (F.min("value_hash") == F.max("value_hash")).alias("identical"))
             .select("video_id", F.col("w.kafka_partition").alias("kafka_partition"),
                     F.col("w.kafka_offset").alias("kafka_offset"), "deliveries", "identical"))

@@ -16,18 +16,22 @@ def topic(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TOPIC)
 
 
-def decoded_topic(spark: SparkSession, root: str) -> DataFrame:
-    return ev.decode_topic(topic(spark, root))
+def decoded_topic(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    return ev.decode_topic(topic(spark, root), distinct)
 
 
-def clean_topic(spark: SparkSession, root: str) -> DataFrame:
-    return ev.clean_events(decoded_topic(spark, root))
+def clean_topic(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    return ev.clean_events(decoded_topic(spark, root, distinct))
 
 
-def classified_events(spark: SparkSession, root: str) -> DataFrame:
-    """Clean events with their normalised title, artist and music category."""
+def classified_events(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    """Clean events with their normalised title, artist and music category.
+
+    Jobs that keep one row per video pass ``distinct=False``: records captured
+    twice are then collapsed by the per-video aggregation itself.
+    """
     titles = ch.chart_titles(prepared_chart(spark, root))
-    return mu.classify_events(clean_topic(spark, root), titles)
+    return mu.classify_events(clean_topic(spark, root, distinct), titles)
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +51,7 @@ def message_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
     """Winning delivery per video and how often, and how identically, it was delivered."""
-    return ev.dedupe_events(decoded_topic(spark, root))
+    return ev.dedupe_events(decoded_topic(spark, root, distinct=False))
 
 
 def late_events(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +71,7 @@ def music_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Videos per music category, each video counted once by its winning delivery."""
-    return mu.category_counts(classified_events(spark, root))
+    return mu.category_counts(classified_events(spark, root, distinct=False))
 
 
 def title_spellings(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tunereach.plans.settings import TOP_CHANNELS, TOP_TITLES
 
 def winners(spark: SparkSession, root: str) -> DataFrame:
     """One classified row per video: its winning delivery."""
-    return winning_categories(classified_events(spark, root))
+    return winning_categories(classified_events(spark, root, distinct=False))
 
 
 def charting_share_daily(spark: SparkSession, root: str) -> DataFrame:

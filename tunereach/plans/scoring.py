@@ -28,7 +28,7 @@ def chosen_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 def scored_table(spark: SparkSession, root: str) -> DataFrame:
     """One scored row per video, from its winning delivery, with the delivery's position."""
-    winners = winning_categories(classified_events(spark, root))
+    winners = winning_categories(classified_events(spark, root, distinct=False))
     return sc.scored_uploads(winners, models_for(spark, root))
 
 
@@ -39,7 +39,7 @@ def score_uploads(spark: SparkSession, root: str) -> DataFrame:
 
 def score_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Videos whose winning delivery lacks a model feature, held back from scoring."""
-    winners = winning_categories(classified_events(spark, root))
+    winners = winning_categories(classified_events(spark, root, distinct=False))
     return sc.unscorable(winners).select("video_id", *POSITION, F.lit("missing_feature").alias("reason"))
 
 
