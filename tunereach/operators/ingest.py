@@ -17,6 +17,7 @@ from tunereach.functions.durations import duration_seconds, is_short
 from tunereach.functions.instants import format_instant, parse_instant, whole_seconds_between
 from tunereach.functions.jsontext import is_json_object
 from tunereach.operators.events import latest_by
+from tunereach.operators.joins import join_dimension
 from tunereach.schemas import (
     DETAIL_PAYLOAD_SCHEMA, RECOGNITION_PAYLOAD_SCHEMA, RELAY_FIELDS, SEARCH_PAYLOAD_SCHEMA,
 )
@@ -117,10 +118,14 @@ def subscriber_growth(counters: DataFrame) -> DataFrame:
 # -- searches ---------------------------------------------------------------
 
 def search_items(searches: DataFrame) -> DataFrame:
-    """Every item of every search answer, one row per (poll, item), repeated polls once."""
-    polls = searches.dropDuplicates(["channel_id", "observed_at", "payload"])
+    """Every item of every search answer, one row per (poll, item).
+
+    A poll stored twice yields its items twice; the per-video aggregation
+    counts distinct polls and takes minima, so repeats change nothing and no
+    shuffle of the payload text is needed to remove them.
+    """
     body = _body("payload", SEARCH_PAYLOAD_SCHEMA)
-    items = polls.select("channel_id", "observed_at", F.explode(body["items"]).alias("it"))
+    items = searches.select("channel_id", "observed_at", F.explode(body["items"]).alias("it"))
     return (items.select(
         "channel_id", "observed_at",
         F.col("it.id.videoId").alias("video_id"),
@@ -172,11 +177,12 @@ def detection_latency(uploads: DataFrame) -> DataFrame:
 def poll_heads(searches: DataFrame) -> DataFrame:
     """Per distinct poll with items: the newest video (items[0]) and its publish time.
 
-    The order among polls of a channel is (observed_at, payload text).
+    The order among polls of a channel is (observed_at, payload text). A poll
+    stored twice sits next to its copy in that order and names the same
+    video, so it never emits twice; no deduplication is needed.
     """
-    polls = searches.dropDuplicates(["channel_id", "observed_at", "payload"])
     body = _body("payload", SEARCH_PAYLOAD_SCHEMA)
-    heads = polls.withColumn("b", body).filter(_nonempty_items(F.col("b")))
+    heads = searches.withColumn("b", body).filter(_nonempty_items(F.col("b")))
     head = _first_item(F.col("b"))
     return heads.select(
         "channel_id", "observed_at", "payload",
@@ -314,7 +320,7 @@ def enrich_uploads(uploads: DataFrame, channels: DataFrame, shorts: DataFrame, m
     rec = music.select("video_id", "music_status",
                        F.col("title").alias("music_title"), F.col("artist").alias("music_artist"),
                        F.col("album").alias("music_album"), F.col("release_date").alias("music_release_date"))
-    joined = (new.join(chan, "channel_id", "inner")
+    joined = (join_dimension(new, chan, "channel_id", "inner")
               .join(shorts.select("video_id", "seconds"), "video_id", "inner")
               .join(rec, "video_id", "left")
               .withColumn("music_status", F.coalesce(F.col("music_status"), F.lit("error"))))
