@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tunereach.functions.counts import to_count
 from tunereach.schemas import FEATURES, TARGETS
+from tunereach.sources import versions
 
 MODEL_NAMES = {t: f"model_{t}" for t in TARGETS}
 
@@ -51,31 +52,47 @@ def train_models(features: DataFrame, targets: list[str] | None = None, **overri
         cached.unpersist()
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _saved(spark, folder: str) -> bool:
+    return all(versions.committed(spark, f"{folder}/{name}/metadata") for name in MODEL_NAMES.values())
 
 
-def save_models(models: dict[str, PipelineModel], folder: str, overwrite: bool = False) -> None:
-    """Write ``model_views``, ``model_likes`` and ``model_comments`` below ``folder``.
+def saved_models(folder: str) -> str | None:
+    """The folder holding the latest complete set of saved models below ``folder``, if any."""
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    if _saved(spark, folder.rstrip("/")):
+        return folder.rstrip("/")
+    for _, path in reversed(versions._numbers(spark, folder)):
+        if _saved(spark, path):
+            return path
+    return None
 
-    Refuses to replace a saved model unless ``overwrite`` is set.
+
+def save_models(models: dict[str, PipelineModel], folder: str, overwrite: bool = False) -> str:
+    """Save ``model_views``, ``model_likes`` and ``model_comments`` as a new version below ``folder``.
+
+    Refuses when models are already saved there unless ``overwrite`` is set;
+    replacing adds a newer version, which :func:`load_models` then reads.
+    Returns the folder the models were written to.
     """
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
-    for target, model in models.items():
-        path = f"{folder.rstrip('/')}/{MODEL_NAMES[target]}"
-        if not overwrite and _exists(spark, path):
-            raise FileExistsError(f"{path} exists; pass overwrite=True to replace it")
-        writer = model.write()
-        (writer.overwrite() if overwrite else writer).save(path)
+    if not overwrite and saved_models(folder) is not None:
+        raise FileExistsError(f"models are already saved below {folder}; pass overwrite=True to replace them")
+    target = versions.next_version(spark, folder)
+    for target_name, model in models.items():
+        model.write().save(f"{target}/{MODEL_NAMES[target_name]}")
+    return target
 
 
 def load_models(folder: str, targets: list[str] | None = None) -> dict[str, PipelineModel]:
-    """Load the saved pipelines once."""
-    return {t: PipelineModel.load(f"{folder.rstrip('/')}/{MODEL_NAMES[t]}") for t in (targets or TARGETS)}
+    """Load the latest complete set of saved pipelines once."""
+    found = saved_models(folder)
+    if found is None:
+        raise FileNotFoundError(f"no saved models below {folder}")
+    return {t: PipelineModel.load(f"{found}/{MODEL_NAMES[t]}") for t in (targets or TARGETS)}
 
 
 def tree_model(model: PipelineModel) -> GBTRegressionModel:

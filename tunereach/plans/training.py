@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import threading
 
 from pyspark.ml import PipelineModel
@@ -13,7 +12,7 @@ from tunereach.ml import features as fe
 from tunereach.ml import models as md
 from tunereach.plans.settings import HOLDOUT_FROM
 from tunereach.schemas import TARGETS
-from tunereach.session import scratch_path, shared_dir
+from tunereach.session import scratch_path
 from tunereach.sources.tables import TRAINING, read_table
 
 _models: dict[tuple[str, str], dict[str, PipelineModel]] = {}
@@ -39,17 +38,8 @@ def observed_reach_by_category(spark: SparkSession, root: str) -> DataFrame:
     return fe.observed_reach_by_category(training_features(spark, root))
 
 
-def _store(spark: SparkSession, root: str, label: str) -> str:
-    digest = hashlib.sha1(f"{root.rstrip('/')}|{label}".encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/models-{label}-{digest}"
-
-
-def _saved(spark: SparkSession, folder: str) -> bool:
-    return all(md._exists(spark, f"{folder}/{name}/metadata/_SUCCESS") for name in md.MODEL_NAMES.values())
-
-
 def models_for(spark: SparkSession, root: str, label: str = "all") -> dict[str, PipelineModel]:
-    """The three models trained on ``root``'s labelled videos, fitted once and kept in the shared folder.
+    """The three models trained on ``root``'s labelled videos, fitted once per session and saved.
 
     ``label`` ``all`` trains on every usable row; ``holdout`` trains on rows
     published before the hold-out date only.
@@ -58,15 +48,11 @@ def models_for(spark: SparkSession, root: str, label: str = "all") -> dict[str,
     with _lock:
         if key in _models:
             return _models[key]
-        folder = _store(spark, root, label)
-        if _saved(spark, folder):
-            models = md.load_models(folder)
-        else:
-            rows = fe.training_rows(labelled(spark, root))
-            if label == "holdout":
-                rows = rows.filter(F.col("published_ts") < F.lit(HOLDOUT_FROM).cast("timestamp"))
-            models = md.train_models(rows.select(*fe.FEATURE_COLUMNS))
-            md.save_models(models, folder, overwrite=True)
+        rows = fe.training_rows(labelled(spark, root))
+        if label == "holdout":
+            rows = rows.filter(F.col("published_ts") < F.lit(HOLDOUT_FROM).cast("timestamp"))
+        models = md.train_models(rows.select(*fe.FEATURE_COLUMNS))
+        md.save_models(models, scratch_path(spark, f"models-{label}"))
         _models[key] = models
         return models
 
