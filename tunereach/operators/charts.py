@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tunereach.functions.instants import parse_date
 from tunereach.functions.text import nfc
-from tunereach.operators.events import latest_by
 from tunereach.schemas import CHART_COLUMNS, CHART_LINE_COLUMNS, DEFAULT_COUNTRIES
 
 LINE_KEY = ["source_file", "line_no"]
@@ -139,9 +138,3 @@ def history_rows(lines: DataFrame) -> DataFrame:
             .dropDuplicates(LINE_KEY)
             .select(*CHART_LINE_COLUMNS, "snapshot_day"))
 
-
-__all__ = [
-    "filter_countries", "filter_recent", "first_per_track", "prepare_chart", "chart_titles", "viral_titles",
-    "chart_rejects", "valid_lines", "chart_title_collisions", "track_chart_stats", "chart_country_coverage",
-    "history_rows", "latest_by",
-]

@@ -22,20 +22,12 @@ from tunereach.schemas import EVENT_SCHEMA
 POSITION = ["kafka_partition", "kafka_offset"]
 DELIVERY_ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
 
-DECODED_COLUMNS = [
-    "kafka_partition", "kafka_offset", "video_id", "title", "description", "published_at",
-    "channel_id", "channel_name", "total_subscribers", "total_views",
-    "music_title", "music_artist", "music_album", "music_release_date", "corrupt",
-]
-
 CLEAN_COLUMNS = [
     "kafka_partition", "kafka_offset", "kafka_ts", "video_id", "title", "description", "published_at",
     "channel_id", "channel_name", "total_subscribers", "total_views", "music_title", "music_artist",
     "year", "month", "day_of_week", "hour", "minute", "second",
 ]
 
-REJECT_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "reason", "raw"]
-
 
 def message_text(value: Column) -> Column:
     """Message bytes as text; invalid UTF-8 sequences become U+FFFD."""

@@ -260,9 +260,6 @@ def shorts_share_by_channel(uploads: DataFrame, durations: DataFrame) -> DataFra
 
 # -- recognitions -------------------------------------------------------------
 
-STATUS_RANK = {"matched": 2, "no_match": 1, "error": 0}
-
-
 def recognition_outcomes_per_call(recognitions: DataFrame) -> DataFrame:
     """Each recognition call's outcome: matched, no_match or error, with the track when matched."""
     valid = is_json_object(F.col("payload"))

@@ -1,6 +1,5 @@
 """DuckDB SQL stating what the exact report jobs return, over the stored tables as views."""
 
-from tunereach.plans.chart_sql import PREPARED_CHART_CTE
 from tunereach.plans.event_sql import CLASSIFIED_CTE
 from tunereach.plans.settings import TOP_TITLES
 
@@ -40,5 +39,3 @@ HEAVY_HITTER_TRACKS_APPROX_SQL = f"""WITH {CLASSIFIED_CTE},
 counts AS (SELECT title_nfc, count(*) AS approx_count FROM classified WHERE title_nfc IS NOT NULL GROUP BY 1)
 SELECT title_nfc, approx_count FROM counts
 WHERE approx_count >= 0.01 * (SELECT sum(approx_count) FROM counts)"""
-
-__all__ = ["PREPARED_CHART_CTE"]

@@ -10,7 +10,6 @@ from tunereach.operators.events import POSITION
 from tunereach.operators.music import winning_categories
 from tunereach.plans.events import classified_events, clean_topic
 from tunereach.plans.training import models_for
-from tunereach.schemas import TARGETS
 
 
 def score_scenarios(spark: SparkSession, root: str) -> DataFrame:
@@ -42,5 +41,3 @@ def score_rejects(spark: SparkSession, root: str) -> DataFrame:
     winners = winning_categories(classified_events(spark, root, distinct=False))
     return sc.unscorable(winners).select("video_id", *POSITION, F.lit("missing_feature").alias("reason"))
 
-
-__all__ = ["score_scenarios", "chosen_predictions", "scored_table", "score_uploads", "score_rejects", "TARGETS"]
