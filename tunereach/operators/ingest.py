@@ -324,6 +324,32 @@ def enrich_uploads(uploads: DataFrame, channels: DataFrame, shorts: DataFrame, m
     return joined.select(*ENRICHED_COLUMNS)
 
 
+def upload_gate_funnel(uploads: DataFrame, channels: DataFrame, shorts: DataFrame, music: DataFrame,
+                       start: str) -> DataFrame:
+    """Per UTC publish day, how many seen uploads pass each ingest gate in turn.
+
+    Gates, in order: published after ``start``, from a channel with known
+    counters, a Short by its latest duration, and recognised music. Each count
+    includes only videos that passed every earlier gate. One pass: the
+    dimensions are joined as flags and summed per day.
+    """
+    known = channels.select("channel_id").distinct().withColumn("_known", F.lit(True))
+    short = shorts.select("video_id").withColumn("_short", F.lit(True))
+    matched = music.filter(F.col("music_status") == "matched").select("video_id").withColumn("_matched", F.lit(True))
+    flags = (join_dimension(uploads.select("video_id", "channel_id", "published_at"), known, "channel_id", "left")
+             .join(short, "video_id", "left").join(matched, "video_id", "left"))
+    after = F.coalesce(F.col("published_at") > F.lit(start).try_cast("timestamp"), F.lit(False))
+    gates = [after, F.coalesce(F.col("_known"), F.lit(False)), F.coalesce(F.col("_short"), F.lit(False)),
+             F.coalesce(F.col("_matched"), F.lit(False))]
+    names = ["after_start", "known_channel", "shorts", "recognised"]
+    passed, sums = None, []
+    for name, gate in zip(names, gates):
+        passed = gate if passed is None else passed & gate
+        sums.append(F.sum(F.when(passed, 1).otherwise(0)).cast("long").alias(name))
+    return (flags.groupBy(F.to_date("published_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("seen"), *sums))
+
+
 def assemble_events(enriched: DataFrame) -> DataFrame:
     """The wire event of each upload as JSON text.
 

@@ -79,6 +79,12 @@ def enrich_uploads(spark: SparkSession, root: str) -> DataFrame:
                              short_videos(spark, root), recognitions(spark, root), MONITOR_START)
 
 
+def upload_gate_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per publish day, uploads seen and how many pass each ingest gate in turn."""
+    return ig.upload_gate_funnel(search_uploads(spark, root), latest_channel_counters(spark, root),
+                                 short_videos(spark, root), recognitions(spark, root), MONITOR_START)
+
+
 def upload_events(spark: SparkSession, root: str) -> DataFrame:
     """The wire event (JSON text) of every new Short, keyed by video id."""
     return ig.assemble_events(enrich_uploads(spark, root))

@@ -179,3 +179,17 @@ JOIN latest_channels c ON c.channel_id = u.channel_id
 JOIN (SELECT video_id, seconds FROM latest_durations WHERE is_short) d ON d.video_id = u.video_id
 LEFT JOIN outcomes r ON r.video_id = u.video_id
 WHERE u.published_at > TIMESTAMPTZ '{MONITOR_START}'"""
+
+UPLOAD_GATE_FUNNEL_SQL = f"""WITH {SEARCH_UPLOADS_CTE}, {LATEST_CHANNEL_CTE}, {DURATIONS_CTE}, {RECOGNITIONS_CTE},
+flags AS (
+  SELECT CAST(timezone('UTC', u.published_at) AS DATE) AS day,
+    coalesce(u.published_at > TIMESTAMPTZ '{MONITOR_START}', false) AS a,
+    c.channel_id IS NOT NULL AS k, d.video_id IS NOT NULL AS s, r.video_id IS NOT NULL AS m
+  FROM uploads u
+  LEFT JOIN (SELECT DISTINCT channel_id FROM latest_channels) c ON c.channel_id = u.channel_id
+  LEFT JOIN (SELECT video_id FROM latest_durations WHERE is_short) d ON d.video_id = u.video_id
+  LEFT JOIN (SELECT video_id FROM outcomes WHERE music_status = 'matched') r ON r.video_id = u.video_id
+)
+SELECT day, count(*) AS seen, count(*) FILTER (WHERE a) AS after_start, count(*) FILTER (WHERE a AND k) AS known_channel,
+  count(*) FILTER (WHERE a AND k AND s) AS shorts, count(*) FILTER (WHERE a AND k AND s AND m) AS recognised
+FROM flags GROUP BY day"""
