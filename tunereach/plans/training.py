@@ -51,17 +51,26 @@ def models_for(spark: SparkSession, root: str, label: str = "all") -> dict[str,
         rows = fe.training_rows(labelled(spark, root))
         if label == "holdout":
             rows = rows.filter(F.col("published_ts") < F.lit(HOLDOUT_FROM).cast("timestamp"))
-        models = md.train_models(rows.select(*fe.FEATURE_COLUMNS))
-        md.save_models(models, scratch_path(spark, f"models-{label}"))
+        fitted = md.train_models(rows.select(*fe.FEATURE_COLUMNS))
+        folder = scratch_path(spark, f"models-{label}")
+        md.save_models(fitted, folder)
+        # Scoring jobs use the saved models, loaded once per session.
+        models = md.load_models(folder)
         _models[key] = models
         return models
 
 
 def train_models(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the three models, save them to a new folder, and report rows and in-sample log RMSE."""
+    """Fit the three models, save them to a new folder, and report rows and in-sample log RMSE.
+
+    Rows that cannot train are written beside the models as ``training_rejects``
+    (video, collection time and reason), so every labelled row is accounted for.
+    """
     feats = training_features(spark, root)
+    folder = scratch_path(spark, "models")
+    fe.training_rejects(labelled(spark, root)).write.parquet(f"{folder}/training_rejects")
     models = md.train_models(feats)
-    md.save_models(models, scratch_path(spark, "models"), overwrite=False)
+    md.save_models(models, folder, overwrite=False)
     with _lock:
         _models[(root.rstrip("/"), "all")] = models
     reports = [md.log_rmse(feats, models[t], t)
