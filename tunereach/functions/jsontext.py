@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,13 @@ def is_json_object(column: Column | str) -> Column:
     """True when the text parses as a JSON object (not an array, scalar or junk)."""
     c = F.col(column) if isinstance(column, str) else column
     return F.json_object_keys(c).isNotNull()
+
+
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add ``parsed`` (typically a ``from_json``) as column ``name``, evaluated once per row.
+
+    The value is produced by a one-element ``inline``: filters on it cannot be
+    rewritten into the scan below the generator, so the JSON text is not
+    parsed again for every predicate that reads the column.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))

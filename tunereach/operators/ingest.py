@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tunereach.functions.counts import integer_text
 from tunereach.functions.durations import duration_seconds, is_short
 from tunereach.functions.instants import format_instant, parse_instant, whole_seconds_between
-from tunereach.functions.jsontext import is_json_object
+from tunereach.functions.jsontext import is_json_object, with_parsed
 from tunereach.operators.events import latest_by
 from tunereach.operators.joins import join_dimension
 from tunereach.schemas import (
@@ -53,8 +53,7 @@ def _channel_count(stats: Column, key: str) -> Column:
 
 def channel_counters(channels: DataFrame) -> DataFrame:
     """Channel name, subscribers and total views from every channel answer with items."""
-    body = _body("payload", STATS_SCHEMA)
-    parsed = channels.withColumn("b", body).filter(_nonempty_items(F.col("b")))
+    parsed = with_parsed(channels, "b", _body("payload", STATS_SCHEMA)).filter(_nonempty_items(F.col("b")))
     item = _first_item(F.col("b"))
     stats = item["statistics"]
     return parsed.select(
@@ -181,8 +180,8 @@ def poll_heads(searches: DataFrame) -> DataFrame:
     stored twice sits next to its copy in that order and names the same
     video, so it never emits twice; no deduplication is needed.
     """
-    body = _body("payload", SEARCH_PAYLOAD_SCHEMA)
-    heads = searches.withColumn("b", body).filter(_nonempty_items(F.col("b")))
+    heads = (with_parsed(searches, "b", _body("payload", SEARCH_PAYLOAD_SCHEMA))
+             .filter(_nonempty_items(F.col("b"))))
     head = _first_item(F.col("b"))
     return heads.select(
         "channel_id", "observed_at", "payload",
@@ -226,8 +225,7 @@ def new_uploads(searches: DataFrame, start: str) -> DataFrame:
 
 def video_durations(details: DataFrame) -> DataFrame:
     """Seconds of each details answer's first item and whether that makes a Short."""
-    body = _body("payload", DETAIL_PAYLOAD_SCHEMA)
-    parsed = details.withColumn("b", body).filter(_nonempty_items(F.col("b")))
+    parsed = with_parsed(details, "b", _body("payload", DETAIL_PAYLOAD_SCHEMA)).filter(_nonempty_items(F.col("b")))
     duration = _first_item(F.col("b"))["contentDetails"]["duration"]
     seconds = duration_seconds(duration)
     return parsed.select("video_id", "observed_at", duration.alias("duration"),
