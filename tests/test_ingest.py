@@ -17,6 +17,7 @@ def _search(video, published="2026-03-02T00:00:00Z"):
 
 
 def test_new_uploads_emit_changes_only(spark):
+    # Made-up search answers of one channel, including a failed poll and an old video.
     rows = [("c", _t(2), _search("A")), ("c", _t(3), _search("A")), ("c", _t(3, 5), None),
             ("c", _t(4), _search("B")), ("c", _t(4, 1), _search("old", "2026-02-01T00:00:00Z")),
             ("c", _t(6), _search("A")), ("c", _t(6), _search("A")), ("d", _t(5), '{"items": []}')]
@@ -26,6 +27,7 @@ def test_new_uploads_emit_changes_only(spark):
 
 
 def test_channel_counts_missing_is_zero_and_junk_is_null(spark):
+    # Made-up channel answers: hidden subscribers, a junk count, no items, no body, a broken body.
     payloads = [
         json.dumps({"items": [{"snippet": {"title": "n"}, "statistics": {"viewCount": "10"}}]}),
         json.dumps({"items": [{"snippet": {"title": "n"}, "statistics": {"viewCount": "x", "subscriberCount": "7"}}]}),
@@ -61,6 +63,7 @@ def test_recognition_outcomes(spark):
 
 
 def test_events_carry_false_or_null_music(spark):
+    # Made-up enriched uploads, one per music outcome.
     rows = [("v1", "c", "n", 1, 3000000000, "t", "", _t(2), 30, "matched", "T", "A", None, None),
             ("v2", "c", "n", 1, 2, "t", "", _t(2), 30, "no_match", None, None, None, None),
             ("v3", "c", "n", 1, 2, "t", "", _t(2), 30, "error", None, None, None, None)]
