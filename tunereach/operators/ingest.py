@@ -163,13 +163,24 @@ def latest_per_channel(uploads: DataFrame, k: int = 3) -> DataFrame:
 
 
 def detection_latency(uploads: DataFrame) -> DataFrame:
-    """Per channel: videos, lower-median and largest lag from publishing to first sighting."""
+    """Per channel: videos, lower-median and largest lag from publishing to first sighting.
+
+    The lower median is exact: videos are first counted per (channel, lag),
+    combined in each task before the shuffle, and a running count over each
+    channel's distinct lags finds the first lag reaching position
+    ceil(videos / 2). A hot channel therefore sorts its distinct lags, not its
+    videos.
+    """
     lagged = (uploads.filter(F.col("published_at").isNotNull())
-              .withColumn("lag", whole_seconds_between("published_at", "first_seen")))
-    # Lower median = value at position ceil(n / 2): the exact 0.5 percentile of a discrete distribution.
-    return (lagged.groupBy("channel_id")
-            .agg(F.count(F.lit(1)).alias("videos"),
-                 F.percentile_approx("lag", 0.5, 1_000_000).alias("median_lag"),
+              .select("channel_id", whole_seconds_between("published_at", "first_seen").alias("lag")))
+    per_lag = lagged.groupBy("channel_id", "lag").agg(F.count(F.lit(1)).alias("n"))
+    running = Window.partitionBy("channel_id").orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("channel_id")
+    ranked = (per_lag.withColumn("upto", F.sum("n").over(running))
+              .withColumn("videos", F.sum("n").over(whole)))
+    return (ranked.groupBy("channel_id")
+            .agg(F.max("videos").cast("long").alias("videos"),
+                 F.min(F.when(F.col("upto") >= F.ceil(F.col("videos") / 2), F.col("lag"))).alias("median_lag"),
                  F.max("lag").alias("max_lag")))
 
 
