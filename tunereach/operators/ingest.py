@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tunereach.functions.counts import integer_text
 from tunereach.functions.durations import duration_seconds, is_short
-from tunereach.functions.instants import format_instant, parse_instant, whole_seconds_between
+from tunereach.functions.instants import format_instant, parse_instant, utc_date, whole_seconds_between
 from tunereach.functions.jsontext import is_json_object, with_parsed
 from tunereach.operators.events import latest_by
 from tunereach.operators.joins import join_dimension
@@ -215,7 +215,7 @@ def new_uploads(searches: DataFrame, start: str) -> DataFrame:
     start_ts = F.lit(start).try_cast("timestamp")
     counted = (poll_heads(searches)
                .filter(F.col("published_at") > start_ts)
-               .withColumn("day", F.to_date("observed_at")))
+               .withColumn("day", utc_date("observed_at")))
     order = [F.col("observed_at"), F.col("payload")]
     in_day = Window.partitionBy("channel_id", "day").orderBy(*order)
     with_prev = counted.withColumn("prev_in_day", F.lag("video_id").over(in_day)) \
@@ -293,7 +293,7 @@ def recognitions(calls: DataFrame) -> DataFrame:
 
 def recognition_outcomes(outcomes: DataFrame) -> DataFrame:
     """Per UTC day of the deciding call: videos matched, not matched and failed, and the match rate."""
-    day = F.to_date("requested_at")
+    day = utc_date("requested_at")
     counts = {s: F.sum(F.when(F.col("music_status") == s, 1).otherwise(0)).cast("long")
               for s in ("matched", "no_match", "error")}
     return (outcomes.groupBy(day.alias("day"))
@@ -355,7 +355,7 @@ def upload_gate_funnel(uploads: DataFrame, channels: DataFrame, shorts: DataFram
     for name, gate in zip(names, gates):
         passed = gate if passed is None else passed & gate
         sums.append(F.sum(F.when(passed, 1).otherwise(0)).cast("long").alias(name))
-    return (flags.groupBy(F.to_date("published_at").alias("day"))
+    return (flags.groupBy(utc_date("published_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("seen"), *sums))
 
 

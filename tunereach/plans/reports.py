@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunereach.functions.instants import utc_date
 from tunereach.operators import reports as rp
 from tunereach.operators.music import winning_categories
 from tunereach.plans.charts import viral_titles as viral_title_set
@@ -50,7 +51,7 @@ def scenario_uplift(spark: SparkSession, root: str) -> DataFrame:
 
 def scenario_uplift_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per publish day and target: predicted reach under each scenario and the gains over none."""
-    scored = score_uploads(spark, root).withColumn("day", F.to_date("published_at"))
+    scored = score_uploads(spark, root).withColumn("day", utc_date("published_at"))
     return rp.scenario_uplift(scored, ["day"])
 
 

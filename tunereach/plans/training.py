@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunereach.functions.instants import utc_date
 from tunereach.ml import features as fe
 from tunereach.ml import models as md
 from tunereach.plans.settings import HOLDOUT_FROM
@@ -50,7 +51,7 @@ def models_for(spark: SparkSession, root: str, label: str = "all") -> dict[str,
             return _models[key]
         rows = fe.training_rows(labelled(spark, root))
         if label == "holdout":
-            rows = rows.filter(F.col("published_ts") < F.lit(HOLDOUT_FROM).cast("timestamp"))
+            rows = rows.filter(utc_date("published_ts") < F.lit(HOLDOUT_FROM).cast("date"))
         fitted = md.train_models(rows.select(*fe.FEATURE_COLUMNS))
         folder = scratch_path(spark, f"models-{label}")
         md.save_models(fitted, folder)
@@ -92,9 +93,9 @@ def predict_training(spark: SparkSession, root: str) -> DataFrame:
 def model_holdout_error(spark: SparkSession, root: str) -> DataFrame:
     """Log-scale error of models fitted before the hold-out date, on later videos, against the mean."""
     rows = fe.training_rows(labelled(spark, root))
-    cutoff = F.lit(HOLDOUT_FROM).cast("timestamp")
-    train = rows.filter(F.col("published_ts") < cutoff)
-    test = rows.filter(F.col("published_ts") >= cutoff)
+    cutoff = F.lit(HOLDOUT_FROM).cast("date")
+    train = rows.filter(utc_date("published_ts") < cutoff)
+    test = rows.filter(utc_date("published_ts") >= cutoff)
     models = models_for(spark, root, "holdout")
     parts = []
     for t in TARGETS:
