@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunereach.llm import (decontamination, language_id, line_dedup, near_duplicates, nearest_vectors, packing,
-                           quality, secret_scan)
+from tunereach.llm import (chat_format, decontamination, language_id, line_dedup, near_duplicates, nearest_vectors,
+                           packing, quality, secret_scan, url_filter)
 from tunereach.sources.tables import read_table
 
 
@@ -69,3 +69,28 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
     return nearest_vectors.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+#: Host and path rules for crawled pages; the longest that fits decides.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+             ("block", "net/fr/")]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to keep each crawled page by its url: by rule, else by how often its host serves junk.
+
+    A page counts as junk when at least twenty of its words end in runs of symbols.
+    """
+    pages = read_table(spark, root, "pages")
+    junk = (F.regexp_count("html", F.lit(r"[#$%&*]{3}")) >= 20).cast("int")
+    outcomes = pages.select(url_filter.url_host(F.col("url")).alias("host"), junk.alias("bad"))
+    return url_filter.judge_urls(pages, URL_RULES, outcomes)
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """What formatted conversations hold when read back: turns, learned text and length, as digests."""
+    read = chat_format.read_conversations(chat_format.format_conversations(conversations))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+                       F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                       F.col("formatted_chars").cast("long").alias("formatted_chars"))
