@@ -56,13 +56,18 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
                             f"{spans.format('secrets')} as spans")
 
 
-def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where every piece of every document lies in sequences of 1024 tokens, with the CRC-32 of its ids.
+def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Sequences of 1024 tokens in the vocabulary ``byte_bpe_50k.json`` of a folder, documents ending in id 2.
 
-    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; without it, the environment variable TOKENIZER_DIR names it.
+    Without ``tokenizer_dir``, the environment variable TOKENIZER_DIR names the folder.
     """
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = packing.pack_documents(read_table(spark, root, "documents"), file, end_id=2)
+    return packing.pack_documents(documents, file, end_id=2)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences, with the CRC-32 of its ids."""
+    pieces = pack(read_table(spark, root, "documents"))
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
 
 

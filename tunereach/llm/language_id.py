@@ -27,6 +27,7 @@ DIMENSIONS = 1024
 GRAM = 3
 SAMPLE_ROWS = 20_000
 UNKNOWN = "und"
+LONG, LEAST = 200, 0.15
 _UNIT = 1 << 20  # profiles are summed as integers, so that prototypes don't depend on the order of rows
 
 
@@ -151,6 +152,18 @@ def identify_languages(documents: DataFrame, prototypes: dict[str, np.ndarray])
     return documents.select("doc_id", "text").mapInArrow(_predict(prototypes), "doc_id long, lang_pred string, score double")
 
 
+def keep_known_languages(documents: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
+    """The documents, all columns, without those in no known language.
+
+    Those have no letter, or at least ``LONG`` characters and a score below
+    ``LEAST``; a shorter text has too few n-grams for a high score and stays.
+    """
+    found = identify_languages(documents, prototypes).filter(F.col("lang_pred") != UNKNOWN)
+    found = found.select("doc_id", F.col("score").alias("__score"))
+    strange = (F.length("text") >= LONG) & (F.col("__score") < LEAST)
+    return documents.join(found, "doc_id").filter(~strange).select(documents.columns)
+
+
 def held_out(key: Column, folds: int, fold: int) -> Column:
     """Whether a row belongs to the fold that no model learns from, by the CRC-32 of its key as text."""
     return F.crc32(key.cast("string").cast("binary")) % folds == fold
