@@ -51,45 +51,71 @@ def _item_sets(shingle: int):
 
 
 def _search(items: list, shingle: int, percent: int):
-    ids = np.array([i[0] for i in items], np.int64)
-    sets = [np.array(i[1], np.int64).view(np.uint64) for i in items]
-    depth = [sketch_depth(len(s), percent) for s in sets]
-    probes = np.concatenate([s[:d] for s, d in zip(sets, depth, strict=True)])  # sets are sorted
-    owner = np.repeat(np.arange(len(sets)), [min(d, len(s)) for s, d in zip(sets, depth, strict=True)])
+    """A function from a column of texts to (row, item, shingles shared, shingles of the item), for runs of texts."""
+    ids = [i[0] for i in items]
+    sets = [np.array(i[1], np.int64).view(np.uint64) for i in items]  # sorted, so the first are the minima
+    depth = [min(sketch_depth(len(s), percent), len(s)) for s in sets]
+    probes = np.concatenate([s[:d] for s, d in zip(sets, depth, strict=True)])
+    owner = np.repeat(np.arange(len(sets)), depth)
     order = np.argsort(probes, kind="stable")
     probes, owner = probes[order], owner[order]
+    shift = np.uint64(64 - 20)
+    maybe = np.zeros(1 << 20, bool)
+    maybe[probes >> shift] = True
+
+    def run(texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
+        for first, data, offsets in textarrays.chunks(texts):
+            found, bounds = textarrays.shingles(data, offsets, shingle)
+            at = np.flatnonzero(maybe[found >> shift])
+            lo, hi = np.searchsorted(probes, found[at], "left"), np.searchsorted(probes, found[at], "right")
+            hits = hi > lo
+            at, lo, n = at[hits], lo[hits], (hi - lo)[hits]
+            row = np.repeat(np.searchsorted(bounds, at, "right") - 1, n)
+            item = owner[np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            pairs = np.unique(row * len(sets) + item)
+            held, own = -1, None
+            for r, i in zip((pairs // len(sets)).tolist(), (pairs % len(sets)).tolist(), strict=True):
+                if r != held:
+                    held, own = r, np.unique(found[bounds[r] : bounds[r + 1]])
+                spot = np.minimum(np.searchsorted(own, sets[i]), len(own) - 1)
+                shared = int((own[spot] == sets[i]).sum())
+                if 100 * shared >= percent * len(sets[i]):
+                    yield first + r, ids[i], shared, len(sets[i])
 
+    return run
+
+
+def _report(search):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shift = np.uint64(64 - 22)
-        maybe = np.zeros(1 << 22, bool)
-        maybe[probes >> shift] = True
         for batch in batches:
-            doc_ids = batch.column(0).to_numpy()
-            for first, data, offsets in textarrays.chunks(batch.column(1)):
-                found, bounds = textarrays.shingles(data, offsets, shingle)
-                at = np.flatnonzero(maybe[found >> shift])
-                lo, hi = np.searchsorted(probes, found[at], "left"), np.searchsorted(probes, found[at], "right")
-                hits = hi > lo
-                at, lo, n = at[hits], lo[hits], (hi - lo)[hits]
-                row = np.repeat(np.searchsorted(bounds, at, "right") - 1, n)
-                item = owner[np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())]
-                pairs = np.unique(row * len(sets) + item)
-                out = []
-                held, own = -1, None
-                for r, i in zip((pairs // len(sets)).tolist(), (pairs % len(sets)).tolist(), strict=True):
-                    if r != held:
-                        held, own = r, np.unique(found[bounds[r] : bounds[r + 1]])
-                    spot = np.minimum(np.searchsorted(own, sets[i]), len(own) - 1)
-                    shared = int((own[spot] == sets[i]).sum())
-                    if 100 * shared >= percent * len(sets[i]):
-                        out.append((doc_ids[first + r], ids[i], shared, len(sets[i])))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.array(c, np.int64)) for c in zip(*out, strict=True)],
-                                                     ["doc_id", "item_id", "n_shared", "n_shingles"])
+            if found := list(search(batch.column(1))):
+                rows, *rest = (pa.array(c, pa.int64()) for c in zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), *rest],
+                                                 ["doc_id", "item_id", "n_shared", "n_shingles"])
+
+    return run
+
+
+def _clean(search, text: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(batch.num_rows, bool)
+            clean[[row for row, *_ in search(batch.column(text))]] = False
+            yield batch.filter(pa.array(clean))
 
     return run
 
 
+def _searches(items: DataFrame, shingle: int, percent: int) -> Iterator:
+    """A search for each block of items; the next block is fetched when the last one's search is planned."""
+    sets = items.select("item_id", "text").mapInArrow(_item_sets(shingle), "item_id long, n long, shingles array<long>")
+    blocks = -(-(sets.agg(F.sum("n")).first()[0] or 0) // BLOCK)
+    for k in range(blocks):
+        own = F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k
+        if held := sets.filter(own).select("item_id", "shingles").collect():
+            yield _search([tuple(r) for r in held], shingle, percent)
+
+
 def contained_items(documents: DataFrame, items: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``item_id``, ``n_shared``, ``n_shingles``: items found in documents.
 
@@ -100,19 +126,14 @@ def contained_items(documents: DataFrame, items: DataFrame, shingle: int = 5, pe
     repeat an ``item_id`` or ``doc_id`` are searched one by one, so their pairs
     repeat. Empty tables give no rows.
     """
-    sets = items.select("item_id", "text").mapInArrow(_item_sets(shingle), "item_id long, n long, shingles array<long>")
-    total = sets.agg(F.sum("n")).first()[0] or 0
-    blocks = -(-total // BLOCK)
-    block = F.pmod(F.xxhash64("item_id"), F.lit(max(blocks, 1)))
     texts, schema = documents.select("doc_id", "text"), "doc_id long, item_id long, n_shared long, n_shingles long"
-    parts = []
-    for k in range(blocks):
-        if held := sets.filter(block == k).select("item_id", "shingles").collect():
-            parts.append(texts.mapInArrow(_search([tuple(r) for r in held], shingle, percent), schema))
+    parts = [texts.mapInArrow(_report(search), schema) for search in _searches(items, shingle, percent)]
     return reduce(DataFrame.unionAll, parts) if parts else documents.sparkSession.createDataFrame([], schema)
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The documents, all columns, without those that hold a benchmark item (see ``contained_items``)."""
-    found = contained_items(documents, items, shingle, percent).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti")
+    text = documents.columns.index("text")
+    for search in _searches(items, shingle, percent):
+        documents = documents.mapInArrow(_clean(search, text), documents.schema)
+    return documents

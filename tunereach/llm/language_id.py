@@ -125,24 +125,48 @@ def learn_prototypes(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dic
     return {lang: (v / (np.linalg.norm(v) or 1)).astype(np.float32) for lang, v in found.items()}
 
 
-def _predict(prototypes: dict[str, np.ndarray]):
+def _languages(prototypes: dict[str, np.ndarray]):
+    """A function from a column of texts to first row, languages and scores, for runs of texts."""
     names = np.array([*prototypes, UNKNOWN], object)
     matrix = np.stack([*prototypes.values(), np.zeros(DIMENSIONS, np.float32)])
 
+    def run(texts: pa.Array, letters: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for first, profiles, present in _profiles(texts, letters):
+            cosine = profiles @ matrix.T
+            cosine[:, -1] = -2
+            best = np.where(present & (len(names) > 1), cosine.argmax(axis=1), len(names) - 1)
+            yield first, names[best], np.clip(cosine[np.arange(len(best)), best], 0, 1).astype(np.float64)
+
+    return run
+
+
+def _predict(prototypes: dict[str, np.ndarray]):
+    languages = _languages(prototypes)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = _letters()
         for batch in batches:
-            for first, profiles, present in _profiles(batch.column(1), letters):
-                cosine = profiles @ matrix.T
-                cosine[:, -1] = -2
-                best = np.where(present & (len(names) > 1), cosine.argmax(axis=1), len(names) - 1)
-                score = np.clip(cosine[np.arange(len(best)), best], 0, 1).astype(np.float64)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(best)), pa.array(names[best], pa.string()),
+            for first, names, score in languages(batch.column(1), letters):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(names)), pa.array(names, pa.string()),
                                                   pa.array(score)], ["doc_id", "lang_pred", "score"])
 
     return run
 
 
+def _keep(prototypes: dict[str, np.ndarray], text: int):
+    languages = _languages(prototypes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters = _letters()
+        for batch in batches:
+            for first, names, score in languages(batch.column(text), letters):
+                rows = batch.slice(first, len(names))
+                long = pc.fill_null(pc.greater_equal(pc.utf8_length(rows.column(text)), LONG), False)
+                yield rows.filter(pa.array((names != UNKNOWN) & ~(long.to_numpy(zero_copy_only=False) & (score < LEAST))))
+
+    return run
+
+
 def identify_languages(documents: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (the cosine, 0 to 1) of every whole text.
 
@@ -158,10 +182,7 @@ def keep_known_languages(documents: DataFrame, prototypes: dict[str, np.ndarray]
     Those have no letter, or at least ``LONG`` characters and a score below
     ``LEAST``; a shorter text has too few n-grams for a high score and stays.
     """
-    found = identify_languages(documents, prototypes).filter(F.col("lang_pred") != UNKNOWN)
-    found = found.select("doc_id", F.col("score").alias("__score"))
-    strange = (F.length("text") >= LONG) & (F.col("__score") < LEAST)
-    return documents.join(found, "doc_id").filter(~strange).select(documents.columns)
+    return documents.mapInArrow(_keep(prototypes, documents.columns.index("text")), documents.schema)
 
 
 def held_out(key: Column, folds: int, fold: int) -> Column:
