@@ -4,9 +4,9 @@ Vectors are projected to a few dimensions by Gaussian (2-stable) random
 directions, so a pair's squared projected distance is its true one times a
 chi-squared variable. A kd-tree over the projections deals the vectors into
 cells. A query first searches its own cell: projected neighbours are verified
-on the original vectors from the nearest on, until the next one lies so far out
-that a vector nearer than the best found would, with probability ``SURE``, have
-come earlier. The distance so found bounds which other cells it must visit, and
+on the original vectors, bucket by bucket from the nearest on, until the next
+ones lie so far out that a vector nearer than the best found would, with
+probability ``SURE``, have come earlier. The distance so found bounds which other cells it must visit, and
 the same test ends the search there.
 
 Largest inner products are nearest neighbours after one more coordinate has
@@ -29,7 +29,8 @@ PLANES = 8
 SURE = 0.97
 CELL = 8192  # vectors that a task holds at once
 SAMPLE_ROWS = 20_000  # projections that the tree's splits are taken from
-_SHELL = 512
+BUCKET = 256  # vectors in a bucket of a cell's own tree
+TOGETHER = 1024  # queries searched at once
 
 
 def chi_square_quantile(share: float, freedom: int) -> float:
@@ -86,9 +87,12 @@ class Tree:
             node[inner] = after[at, (points[inner, side[at]] > cut[at]).astype(int)]
         return -node - 1
 
-    def distances(self, point: np.ndarray) -> np.ndarray:
-        """Squared distance from a point to every leaf's box."""
-        return (np.maximum(np.maximum(self.low - point, point - self.high), 0) ** 2).sum(axis=1)
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """Squared distance from each point to every leaf's box."""
+        total = np.zeros((len(points), len(self.low)))
+        for low, high, at in zip(self.low.T, self.high.T, points.T, strict=True):
+            total += np.maximum(np.maximum(low - at[:, None], at[:, None] - high), 0) ** 2
+        return total
 
 
 def _place(tree: Tree, longest: float, query: bool):
@@ -112,7 +116,7 @@ def _visit(tree: Tree, longest: float):
                 vectors, bound = _matrix(batch.column(1)), batch.column(3).to_numpy()
                 points = _project(vectors, longest, True)
                 far = (vectors**2).sum(axis=1) + longest**2 - 2 * bound
-                near = [np.setdiff1d(np.flatnonzero(tree.distances(p) <= reach * max(d, 0) + 1e-9), [own]).tolist()
+                near = [np.setdiff1d(np.flatnonzero(tree.distances(p[None])[0] <= reach * max(d, 0) + 1e-9), [own]).tolist()
                         for p, d, own in zip(points, far, batch.column(2).to_numpy(), strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3),
                                                   pa.array(near, pa.list_(pa.int32()))],
@@ -121,50 +125,80 @@ def _visit(tree: Tree, longest: float):
     return run
 
 
+class Cell:
+    """The vectors of one cell under a kd-tree of their own, searched for many queries at once."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float) -> None:
+        points = _project(vectors, longest, False)
+        self.longest, self.tree = longest, Tree(points, -(-len(ids) // BUCKET))
+        bucket = self.tree.leaf(points)
+        order = np.argsort(bucket, kind="stable")
+        self.ids, self.vectors = ids[order], vectors[order]
+        self.starts = np.searchsorted(bucket[order], np.arange(len(self.tree.low) + 1))
+
+    def _verify(self, bucket: int, asking: np.ndarray, queries: np.ndarray, bound: np.ndarray, count: int):
+        """Vectors of a bucket that may be among the best: query (by position), id and score."""
+        a, b = self.starts[bucket], self.starts[bucket + 1]
+        rough = queries @ self.vectors[a:b].T
+        if b - a > count + 1:  # one may be the query itself
+            bound = np.maximum(bound, np.partition(rough, -count - 1, axis=1)[:, -count - 1])
+        query, at = np.nonzero(rough >= bound[:, None] - 1e-9)
+        other = self.ids[a + at] != asking[query]
+        query, at = query[other], at[other] + a
+        # summed alike for every pair, so that equal vectors have equal scores
+        return query, self.ids[at], (queries[query] * self.vectors[at]).sum(axis=1)
+
+    def search(self, asking: np.ndarray, queries: np.ndarray, bound: np.ndarray, count: int):
+        """Query (by position), id and score of the best, buckets nearest in the projection first."""
+        reach = chi_square_quantile(SURE, PLANES)
+        gaps = self.tree.distances(_project(queries, self.longest, True))
+        order = np.argsort(gaps, axis=1, kind="stable")
+        edge = (queries**2).sum(axis=1) + self.longest**2
+        best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        bound = bound.copy()
+        for bucket in order.T:
+            near = gaps[np.arange(len(bucket)), bucket] <= reach * np.maximum(edge - 2 * bound, 0) + 1e-9
+            if not near.any():
+                break
+            parts = [best]
+            for k in np.unique(bucket[near]):
+                who = np.flatnonzero(near & (bucket == k))
+                query, ids, scores = self._verify(k, asking[who], queries[who], bound[who], count)
+                parts.append((who[query], ids, scores))
+            query, ids, scores = (np.concatenate(c) for c in zip(*parts, strict=True))
+            ranked = np.lexsort((ids, -scores, query))
+            query = query[ranked]
+            rank = np.arange(len(query)) - np.searchsorted(query, query)
+            top = ranked[rank < count]
+            last = ranked[rank == count - 1]
+            best = query[rank < count], ids[top], scores[top]
+            bound[query[rank == count - 1]] = np.maximum(bound[query[rank == count - 1]], scores[last])
+        return best
+
+
 def _search(longest: float, count: int):
     """Stream the rows of one cell after another: first its vectors, then the queries that visit it."""
-    reach = chi_square_quantile(SURE, PLANES)
-
-    def best(query: int, vector: np.ndarray, bound: float, ids: np.ndarray, held: np.ndarray, spots: np.ndarray):
-        gaps = ((spots - _project(vector[None], longest, True)) ** 2).sum(axis=1)
-        order = np.argsort(gaps, kind="stable")
-        edge = vector @ vector + longest**2
-        found, scores, at = np.zeros(0, np.int64), np.zeros(0), 0
-        while at < len(order) and gaps[order[at]] <= reach * max(edge - 2 * bound, 0) + 1e-9:
-            some = order[at : at + _SHELL]
-            some = some[ids[some] != query]
-            found, scores = np.append(found, ids[some]), np.append(scores, held[some] @ vector)
-            top = np.lexsort((found, -scores))[:count]
-            found, scores = found[top], scores[top]
-            if len(found) == count:
-                bound = max(bound, float(scores[-1]))
-            at += _SHELL
-        return found, scores
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, parts, index = None, [], None
+        number, parts, cell = None, [], None
         for batch in batches:
             keys = batch.column(0).to_numpy() * 2 + batch.column(1).to_numpy()
             cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)] if len(keys) else []
-            out: list[list] = [[], [], []]
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 rows = batch.slice(a, b - a)
-                if keys[a] // 2 != cell:
-                    cell, parts, index = keys[a] // 2, [], None
+                if keys[a] // 2 != number:
+                    number, parts, cell = keys[a] // 2, [], None
                 ids, vectors = rows.column(2).to_numpy(), _matrix(rows.column(3))
                 if keys[a] % 2 == 0:
                     parts.append((ids, vectors))
                 elif parts:
-                    if index is None:
-                        held = np.concatenate([v for _, v in parts])
-                        index = np.concatenate([i for i, _ in parts]), held, _project(held, longest, False)
-                    for query, vector, bound in zip(ids.tolist(), vectors, rows.column(4).to_numpy(), strict=True):
-                        found, scores = best(query, vector, bound, *index)
-                        for column, value in zip(out, (query, found, scores), strict=True):
-                            column.append(value)
-            if out[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.list_(pa.int64())),
-                                                  pa.array(out[2], pa.list_(pa.float64()))], ["query_id", "ids", "scores"])
+                    cell = cell or Cell(*(np.concatenate(c) for c in zip(*parts, strict=True)), longest)
+                    bound = rows.column(4).to_numpy()
+                    for k in range(0, len(ids), TOGETHER):
+                        some = slice(k, k + TOGETHER)
+                        query, found, scores = cell.search(ids[some], vectors[some], bound[some], count)
+                        yield pa.RecordBatch.from_arrays([pa.array(ids[some][query]), pa.array(found), pa.array(scores)],
+                                                         ["query_id", "vec_id", "score"])
 
     return run
 
@@ -182,7 +216,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20) -> Dat
     """
     spark = vectors.sparkSession
     shared_dir(spark)
-    schema = "query_id long, ids array<long>, scores array<double>"
+    schema = "query_id long, vec_id long, score double"
     sound = vectors.select("vec_id", "embedding").filter(
         "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) "
         "and exists(embedding, x -> x != 0)")
@@ -214,10 +248,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20) -> Dat
                 .mapInArrow(_search(longest, count), schema))
 
     def best(found: DataFrame) -> DataFrame:
-        rows = found.select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("hit")).select(
-            "query_id", F.col("hit.ids").alias("vec_id"), F.col("hit.scores").alias("score"))
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
+        return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
 
     lowest = -2.0 * longest**2  # below any inner product
     first = search(asking.withColumn("bound", F.lit(lowest))).checkpoint()
