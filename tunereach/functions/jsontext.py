@@ -13,9 +13,16 @@ def json_artist(column: Column | str) -> Column:
 
 
 def is_json_object(column: Column | str) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or junk)."""
+    """True when the whole text is one JSON object (not an array, scalar, junk, or an object and more).
+
+    The parser stops after the object and takes single quotes for double ones.
+    As the only element of an array, an object can't have text after it; and
+    single quotes are fine inside strings only.
+    """
     c = F.col(column) if isinstance(column, str) else column
-    return F.json_object_keys(c).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    outside = F.regexp_replace(F.regexp_replace(c, r"(?s)\\.", ""), r'"[^"]*"', "")
+    return F.json_object_keys(c).isNotNull() & F.coalesce(alone, F.lit(False)) & ~F.contains(outside, F.lit("'"))
 
 
 def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:

@@ -88,10 +88,11 @@ def scored_uploads(winners: DataFrame, models: dict[str, PipelineModel]) -> Data
 
     ``winners`` carries the clean-event columns plus ``title_nfc``,
     ``artist_nfc`` and ``music_track``; videos lacking a feature are left to
-    :func:`unscorable`.
+    :func:`unscorable`. ``title`` and ``description`` may be left out.
     """
+    texts = [c for c in ("title", "description") if c in winners.columns]
     renamed = winners.select(
-        "video_id", "channel_id", "title", "description", "published_at", "total_subscribers", "total_views",
+        "video_id", "channel_id", *texts, "published_at", "total_subscribers", "total_views",
         F.col("music_title").alias("music_track_title"), F.col("music_artist").alias("music_track_artist"),
         "year", "month", "day_of_week", "hour", "minute", "second",
         F.col("title_nfc").alias("music_track_title_normalized"),
@@ -99,4 +100,4 @@ def scored_uploads(winners: DataFrame, models: dict[str, PipelineModel]) -> Data
         *[c for c in ("kafka_ts", "kafka_partition", "kafka_offset") if c in winners.columns])
     scored = score_actual(score_scenarios(scorable(renamed), models))
     extra = [c for c in ("kafka_ts", "kafka_partition", "kafka_offset") if c in winners.columns]
-    return scored.select(*SCORED_COLUMNS, *extra)
+    return scored.select(*[c for c in SCORED_COLUMNS if c in scored.columns], *extra)

@@ -18,7 +18,7 @@ from tunereach.functions.text import nfc
 from tunereach.schemas import CHART_COLUMNS, CHART_LINE_COLUMNS, DEFAULT_COUNTRIES
 
 LINE_KEY = ["source_file", "line_no"]
-COUNTRY_CODE = r"^[A-Z]{2}$"
+COUNTRY_CODE = r"^[A-Z]{2}\z"
 
 
 def _as_date(value: str | dt.date) -> dt.date:

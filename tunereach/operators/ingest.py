@@ -17,7 +17,6 @@ from tunereach.functions.durations import duration_seconds, is_short
 from tunereach.functions.instants import format_instant, parse_instant, utc_date, whole_seconds_between
 from tunereach.functions.jsontext import is_json_object, with_parsed
 from tunereach.operators.events import latest_by
-from tunereach.operators.joins import join_dimension
 from tunereach.schemas import (
     DETAIL_PAYLOAD_SCHEMA, RECOGNITION_PAYLOAD_SCHEMA, RELAY_FIELDS, SEARCH_PAYLOAD_SCHEMA,
 )
@@ -326,7 +325,7 @@ def enrich_uploads(uploads: DataFrame, channels: DataFrame, shorts: DataFrame, m
     rec = music.select("video_id", "music_status",
                        F.col("title").alias("music_title"), F.col("artist").alias("music_artist"),
                        F.col("album").alias("music_album"), F.col("release_date").alias("music_release_date"))
-    joined = (join_dimension(new, chan, "channel_id", "inner")
+    joined = (new.join(chan, "channel_id")
               .join(shorts.select("video_id", "seconds"), "video_id", "inner")
               .join(rec, "video_id", "left")
               .withColumn("music_status", F.coalesce(F.col("music_status"), F.lit("error"))))
@@ -345,7 +344,7 @@ def upload_gate_funnel(uploads: DataFrame, channels: DataFrame, shorts: DataFram
     known = channels.select("channel_id").distinct().withColumn("_known", F.lit(True))
     short = shorts.select("video_id").withColumn("_short", F.lit(True))
     matched = music.filter(F.col("music_status") == "matched").select("video_id").withColumn("_matched", F.lit(True))
-    flags = (join_dimension(uploads.select("video_id", "channel_id", "published_at"), known, "channel_id", "left")
+    flags = (uploads.select("video_id", "channel_id", "published_at").join(known, "channel_id", "left")
              .join(short, "video_id", "left").join(matched, "video_id", "left"))
     after = F.coalesce(F.col("published_at") > F.lit(start).try_cast("timestamp"), F.lit(False))
     gates = [after, F.coalesce(F.col("_known"), F.lit(False)), F.coalesce(F.col("_short"), F.lit(False)),

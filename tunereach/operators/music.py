@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tunereach.functions.text import fold, nfc
 from tunereach.operators.events import DELIVERY_ORDER, winning_deliveries
-from tunereach.operators.joins import join_dimension
 
 CATEGORY_COLUMNS = ["kafka_partition", "kafka_offset", "video_id", "title_nfc", "artist_nfc", "music_track"]
 
@@ -34,7 +33,7 @@ def classify_events(clean: DataFrame, titles: DataFrame) -> DataFrame:
     """
     flags = titles.select("title_nfc").distinct().withColumn("charting", F.lit(True))
     events = clean.withColumns({"title_nfc": nfc("music_title"), "artist_nfc": nfc("music_artist")})
-    joined = join_dimension(events, flags, on="title_nfc", how="left")
+    joined = events.join(flags, "title_nfc", "left")
     return (joined.withColumn("music_track", music_category().cast("int")).drop("charting"))
 
 
@@ -43,9 +42,13 @@ def music_categories(classified: DataFrame) -> DataFrame:
     return classified.select(*CATEGORY_COLUMNS)
 
 
-def winning_categories(classified: DataFrame) -> DataFrame:
-    """One row per video: the classified winning delivery."""
-    return winning_deliveries(classified, classified.columns)
+def winning_categories(classified: DataFrame, without: tuple[str, ...] = ()) -> DataFrame:
+    """One row per video: the classified winning delivery.
+
+    Columns named in ``without`` are left out before the shuffle; Spark can't
+    prune what the aggregation packs together.
+    """
+    return winning_deliveries(classified, [c for c in classified.columns if c not in without])
 
 
 def category_counts(classified: DataFrame) -> DataFrame:
@@ -76,5 +79,5 @@ def near_miss_titles(classified: DataFrame, titles: DataFrame) -> DataFrame:
     ordinary = (classified.filter(F.col("music_track") == 1)
                 .groupBy("title_nfc").agg(F.countDistinct("video_id").alias("videos")))
     with_fold = ordinary.withColumn("folded", fold("title_nfc"))
-    return (join_dimension(with_fold, chart_folds, on="folded", how="inner")
+    return (with_fold.join(chart_folds, "folded")
             .select("title_nfc", "videos", "chart_titles"))

@@ -9,12 +9,12 @@ from tunereach.operators import events as ev
 from tunereach.operators import music as mu
 from tunereach.plans.charts import prepared_chart
 from tunereach.plans.settings import LATE_AFTER_SECONDS
-from tunereach.sources.tables import TOPIC, read_table, spread
+from tunereach.sources.tables import TOPIC, read_table
 
 
 def topic(spark: SparkSession, root: str) -> DataFrame:
-    """The stored topic records, spread over the cores when stored in few splits."""
-    return spread(read_table(spark, root, TOPIC))
+    """The stored topic records."""
+    return read_table(spark, root, TOPIC)
 
 
 def decoded_topic(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:

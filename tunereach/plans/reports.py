@@ -10,13 +10,13 @@ from tunereach.operators import reports as rp
 from tunereach.operators.music import winning_categories
 from tunereach.plans.charts import viral_titles as viral_title_set
 from tunereach.plans.events import classified_events, clean_topic
-from tunereach.plans.scoring import score_uploads
+from tunereach.plans.scoring import TEXTS, scored_table
 from tunereach.plans.settings import TOP_CHANNELS, TOP_TITLES
 
 
 def winners(spark: SparkSession, root: str) -> DataFrame:
-    """One classified row per video: its winning delivery."""
-    return winning_categories(classified_events(spark, root, distinct=False))
+    """One classified row per video: its winning delivery, without long texts."""
+    return winning_categories(classified_events(spark, root, distinct=False), TEXTS)
 
 
 def charting_share_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -46,38 +46,38 @@ def viral_track_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def scenario_uplift(spark: SparkSession, root: str) -> DataFrame:
     """Per channel and target: predicted reach under each scenario and the gains over none."""
-    return rp.scenario_uplift(score_uploads(spark, root), ["channel_id"])
+    return rp.scenario_uplift(scored_table(spark, root, TEXTS), ["channel_id"])
 
 
 def scenario_uplift_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per publish day and target: predicted reach under each scenario and the gains over none."""
-    scored = score_uploads(spark, root).withColumn("day", utc_date("published_at"))
+    scored = scored_table(spark, root, TEXTS).withColumn("day", utc_date("published_at"))
     return rp.scenario_uplift(scored, ["day"])
 
 
 def music_impact(spark: SparkSession, root: str) -> DataFrame:
     """Per category: videos, mean chosen prediction and mean gain over no music."""
-    return rp.music_impact(score_uploads(spark, root))
+    return rp.music_impact(scored_table(spark, root, TEXTS))
 
 
 def music_impact_by_track(spark: SparkSession, root: str) -> DataFrame:
     """Per recognised title: videos, whether it charts, mean predicted views and gain."""
-    return rp.music_impact_by_track(score_uploads(spark, root))
+    return rp.music_impact_by_track(scored_table(spark, root, TEXTS))
 
 
 def channel_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Per channel and publish day: uploads, predicted reach and latest counters."""
-    return rp.channel_timeline(score_uploads(spark, root))
+    return rp.channel_timeline(scored_table(spark, root, TEXTS))
 
 
 def top_channels_by_reach(spark: SparkSession, root: str) -> DataFrame:
     """The ten channels with the most predicted views."""
-    return rp.top_channels_by_reach(score_uploads(spark, root), TOP_CHANNELS)
+    return rp.top_channels_by_reach(scored_table(spark, root, TEXTS), TOP_CHANNELS)
 
 
 def prediction_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of chosen predicted views per category."""
-    return rp.prediction_quantiles(score_uploads(spark, root))
+    return rp.prediction_quantiles(scored_table(spark, root, TEXTS))
 
 
 def distinct_tracks_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -25,9 +25,13 @@ def chosen_predictions(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(*POSITION, "video_id", "music_track", *sc.CHOSEN_COLUMNS)
 
 
-def scored_table(spark: SparkSession, root: str) -> DataFrame:
+#: Long texts that no report reads.
+TEXTS = ("title", "description")
+
+
+def scored_table(spark: SparkSession, root: str, without: tuple[str, ...] = ()) -> DataFrame:
     """One scored row per video, from its winning delivery, with the delivery's position."""
-    winners = winning_categories(classified_events(spark, root, distinct=False))
+    winners = winning_categories(classified_events(spark, root, distinct=False), without)
     return sc.scored_uploads(winners, models_for(spark, root))
 
 
@@ -38,6 +42,6 @@ def score_uploads(spark: SparkSession, root: str) -> DataFrame:
 
 def score_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Videos whose winning delivery lacks a model feature, held back from scoring."""
-    winners = winning_categories(classified_events(spark, root, distinct=False))
+    winners = winning_categories(classified_events(spark, root, distinct=False), TEXTS)
     return sc.unscorable(winners).select("video_id", *POSITION, F.lit("missing_feature").alias("reason"))
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunereach.operators.joins import join_dimension
 from tunereach.schemas import CHART_COLUMNS, CHART_SCHEMA
 
 
@@ -57,7 +56,7 @@ def number_rows(tagged: DataFrame, name: str = "line") -> DataFrame:
     taken right after the scan is consecutive within a split. A small table of
     line counts per (file, split start) gives each split its first line number
     through a running sum; that table has one row per split and is joined
-    back to the lines (broadcast when its row count is within the checked bound).
+    back to the lines.
     """
     from pyspark.sql import Window
 
@@ -66,7 +65,7 @@ def number_rows(tagged: DataFrame, name: str = "line") -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first_pos")))
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    numbered = join_dimension(tagged, splits.drop("n"), ["file_path", "block_start"], "inner")
+    numbered = tagged.join(splits.drop("n"), ["file_path", "block_start"])
     line = F.col("lines_before") + (F.col("_pos") - F.col("first_pos")) + 1
     keep = [c for c in tagged.columns if c not in ("_pos", "block_start")]
     return numbered.select(*keep, line.cast("long").alias(name))

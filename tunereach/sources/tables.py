@@ -16,16 +16,3 @@ TRAINING = "training_videos"
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet dataset ``name`` below ``root``; filters and projections reach the scan."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A large table is read in many splits and is left as it is; a table stored
-    as a few large row groups would otherwise decode in a handful of tasks.
-    Counting splits plans the scan without reading it.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
