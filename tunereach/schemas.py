@@ -58,16 +58,6 @@ DEFAULT_COUNTRIES = (
 ).split()
 
 # Stored answers of the video platform and the recognition service.
-CHANNEL_PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("items", T.ArrayType(T.StructType([
-        T.StructField("snippet", T.StructType([T.StructField("title", S)])),
-        T.StructField("statistics", T.StructType([
-            T.StructField("subscriberCount", S),
-            T.StructField("viewCount", S),
-        ])),
-    ]))),
-])
-
 SEARCH_PAYLOAD_SCHEMA = T.StructType([
     T.StructField("items", T.ArrayType(T.StructType([
         T.StructField("id", T.StructType([T.StructField("videoId", S)])),
