@@ -10,7 +10,10 @@
    is sent about once or twice, not once for each band.
 4. Around each such document, all shared shingles are counted on the full sets
    with one matrix product, and only a spanning set of confirmed links leaves
-   the task. Large gatherings are dealt in blocks over many tasks.
+   the task. A large gathering is dealt in blocks, each with the smallest
+   document: what is linked to it in any block belongs together, so near copies
+   cost one comparison each. Only documents not linked to it meet the members
+   of other blocks, and of these only those that share a band with one of them.
 5. Alternating large-star and small-star steps turn links into components.
 """
 
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunereach.llm import textarrays
@@ -136,26 +139,60 @@ def _confirm(size: int, percent: int):
                 label = now
             moved = ids > ids[label]
             if moved.any():
-                yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[label][moved])], ["high", "low"])
+                centre = np.full(int(moved.sum()), group.column(0)[0].as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(centre), pa.array(ids[moved]), pa.array(ids[label][moved])],
+                                                 ["centre", "high", "low"])
 
     return run
 
 
+def _compare(documents: DataFrame, dealt: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between the documents that ``dealt`` sends to the same ``centre``, ``one`` and ``two``."""
+    return (dealt.join(documents.select("doc_id", "text"), "doc_id").select("centre", "one", "two", "doc_id", "text")
+            .repartition("centre", "one", "two").sortWithinPartitions("centre", "one", "two")
+            .mapInArrow(_confirm(shingle, percent), "centre long, high long, low long"))
+
+
+def _blocks(members: DataFrame, name: str) -> DataFrame:
+    return members.groupBy("centre").agg(F.ceil(F.sum("weight") / BLOCK).cast("int").alias(name))
+
+
+def _own(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
+
+def _every(blocks: str) -> Column:
+    return F.expr(f"sequence(0, {blocks} - 1)")
+
+
 def near_links(documents: DataFrame, signed: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Confirmed links (``high``, ``low``) that connect all documents of ``signed`` that belong together."""
-    buckets = signed.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    buckets = signed.select("doc_id", (F.col("n_shingles") + 500).alias("weight"), F.explode("bands").alias("band"))
     centres = buckets.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    members = buckets.join(centres, "band").groupBy("centre", "doc_id").agg(F.first("n_shingles").alias("weight"))
-    members = members.withColumn("weight", F.col("weight") + 500).checkpoint()
-    blocks = members.groupBy("centre").agg(F.ceil(F.sum("weight") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (members.join(blocks, "centre").withColumn("own", own)
-             .select("centre", "doc_id", "own", "blocks", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-             .filter("blocks = 1 or own != other")
-             .select("centre", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "doc_id"))
-    return (dealt.join(documents.select("doc_id", "text"), "doc_id").select("centre", "one", "two", "doc_id", "text")
-            .repartition("centre", "one", "two").sortWithinPartitions("centre", "one", "two")
-            .mapInArrow(_confirm(shingle, percent), "high long, low long"))
+    places = buckets.join(centres.drop("n"), "band")
+
+    def members(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("centre", "doc_id").agg(F.first("weight").alias("weight"))
+
+    gathered = members(places).checkpoint()
+    sized = gathered.join(_blocks(gathered, "blocks"), "centre")
+    blocks = F.when(F.col("doc_id") == F.col("centre"), _every("blocks")).otherwise(F.array(_own("blocks")))
+    dealt = sized.select("centre", F.explode(blocks).alias("one"), F.lit(0).alias("two"), "doc_id")
+    links = _compare(documents, dealt, shingle, percent).checkpoint()
+
+    # those of a split gathering that their block does not connect to the centre have yet to meet the other blocks
+    found = links.filter("low = centre").select("centre", F.col("high").alias("doc_id"))
+    apart = (sized.filter("blocks > 1 and doc_id != centre").join(found, ["centre", "doc_id"], "left_anti")
+             .select("centre", "doc_id", "weight").checkpoint())
+    if apart.isEmpty():
+        return links.select("high", "low")
+    shared = places.join(apart, ["centre", "doc_id"], "left_semi").select("band").distinct()
+    others = members(places.join(shared, "band", "left_semi")).checkpoint()
+    sizes = _blocks(apart, "rows").join(_blocks(others, "columns"), "centre")
+    dealt = (apart.join(sizes, "centre").select("centre", _own("rows").alias("one"), F.explode(_every("columns")).alias("two"), "doc_id")
+             .unionByName(others.join(sizes, "centre").select(
+                 "centre", F.explode(_every("rows")).alias("one"), _own("columns").alias("two"), "doc_id")).distinct())
+    return links.unionByName(_compare(documents, dealt, shingle, percent)).select("high", "low")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +77,9 @@ def randomness(text: str) -> float | None:
 def random_strings(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Spans of long strings outside ``taken`` that can't be told from random keys."""
     spans = [m.span() for m in LONG.finditer(text)]
-    spans = [(a, b) for a, b in spans if not any(a < end and start < b for start, end, _ in taken)]
+    starts = sorted(start for start, _, _ in taken)
+    reach = list(accumulate((end for _, end, _ in sorted(taken)), max))  # how far the spans up to each start go
+    spans = [(a, b) for a, b in spans if not (k := bisect_left(starts, b)) or reach[k - 1] <= a]
     tested = [(p, a, b) for a, b in spans if (p := randomness(text[a:b])) is not None]
     if not tested:
         return []
