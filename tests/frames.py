@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["topic_messages", "search_payloads", "detail_payloads", "recognition_payloads", "channel_payloads",
+TABLES = ["topic_messages", "search_payloads", "detail_payloads", "recognition_payloads", "channel_payloads", "channel_polls",
           "chart_entries", "training_videos"]
 
 

@@ -114,3 +114,13 @@ def log_rmse(features: DataFrame, model: PipelineModel, target: str) -> DataFram
     scored = model.transform(features)
     err = F.col(f"label_{target}") - F.col("prediction")
     return scored.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
+
+
+def factor_shares(models: dict[str, PipelineModel]) -> list[tuple[str, str, float, int]]:
+    """Per model and feature: target, feature, its share of the drop in squared error over all splits, and its rank."""
+    rows = []
+    for target, model in models.items():
+        shares = tree_model(model).featureImportances.toArray().tolist()
+        order = sorted(range(len(FEATURES)), key=lambda k: (-shares[k], k))
+        rows += [(target, FEATURES[k], shares[k], rank) for rank, k in enumerate(order, 1)]
+    return rows

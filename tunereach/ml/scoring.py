@@ -10,7 +10,7 @@ those nine columns rather than computed again.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunereach.functions.counts import to_count
@@ -101,3 +101,8 @@ def scored_uploads(winners: DataFrame, models: dict[str, PipelineModel]) -> Data
     scored = score_actual(score_scenarios(scorable(renamed), models))
     extra = [c for c in ("kafka_ts", "kafka_partition", "kafka_offset") if c in winners.columns]
     return scored.select(*[c for c in SCORED_COLUMNS if c in scored.columns], *extra)
+
+
+def document() -> Column:
+    """The JSON document of a scored row: a key for each of its columns, nulls left out, the publish time in UTC."""
+    return F.to_json(F.struct(*SCORED_COLUMNS), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})

@@ -138,3 +138,25 @@ def history_rows(lines: DataFrame) -> DataFrame:
             .dropDuplicates(LINE_KEY)
             .select(*CHART_LINE_COLUMNS, "snapshot_day"))
 
+
+def daily_titles(lines: DataFrame, days: int = 2, codes: list[str] | None = None) -> DataFrame:
+    """Distinct (``day``, ``title_nfc``): the titles of the chart as :func:`prepare_chart` gives it for each day.
+
+    The first line of each track is found per snapshot day first, so only that
+    one is carried over to the later days that still see it.
+    """
+    kept = (filter_countries(lines, codes).withColumn("snapshot_day", parse_date("snapshot_date"))
+            .filter(F.col("snapshot_day").isNotNull()))
+    first = kept.groupBy("snapshot_day", "spotify_id").agg(F.min(F.struct(*LINE_KEY, "name")).alias("line"))
+    seen = first.select(F.explode(F.expr(f"sequence(snapshot_day, date_add(snapshot_day, {days - 1}))")).alias("day"),
+                        "spotify_id", "line")
+    return (seen.groupBy("day", "spotify_id").agg(F.min("line").getField("name").alias("name"))
+            .filter(F.col("name").isNotNull()).select("day", nfc("name").alias("title_nfc")).distinct())
+
+
+def first_charted(lines: DataFrame, codes: list[str] | None = None) -> DataFrame:
+    """Per NFC title, the first day it charted in any default country."""
+    return (filter_countries(lines, codes).withColumn("day", parse_date("snapshot_date"))
+            .filter(F.col("name").isNotNull() & F.col("day").isNotNull())
+            .groupBy("name").agg(F.min("day").alias("day"))
+            .groupBy(nfc("name").alias("title_nfc")).agg(F.min("day").alias("first_charted")))

@@ -199,36 +199,78 @@ def poll_heads(searches: DataFrame) -> DataFrame:
         parse_instant(head["snippet"]["publishedAt"]).alias("published_at"))
 
 
+def with_previous(rows: DataFrame, order: list[str], value: Column, backwards: bool = False) -> DataFrame:
+    """Add ``previous``: ``value`` (a struct) of the row before in its channel by ``order``; null for the first.
+
+    ``rows`` has ``channel_id`` and ``day``, and days follow ``order``. Rows are
+    compared within a channel's day, and each day's first row takes its
+    predecessor from a small table of the days' last values, so a hot channel
+    spreads over its days. Both come from the same shuffle.
+    """
+    def sort(columns: list[str]) -> list[Column]:
+        return [F.desc(c) if backwards else F.asc(c) for c in columns]
+
+    in_day = Window.partitionBy("channel_id", "day").orderBy(*sort(order))
+    rows = rows.withColumn("_value", value).withColumns({
+        "_before": F.lag("_value").over(in_day), "_last": F.lead(F.lit(True)).over(in_day).isNull()})
+    by_day = Window.partitionBy("channel_id").orderBy(*sort(["day"]))
+    carried = rows.filter("_last").select("channel_id", "day", F.lag("_value").over(by_day).alias("_carried"))
+    return (rows.join(carried, ["channel_id", "day"], "left").withColumn("previous", F.coalesce("_before", "_carried"))
+            .drop("_value", "_before", "_last", "_carried"))
+
+
+def counter_history(observations: DataFrame) -> DataFrame:
+    """Per channel, a row for each change of its counters, with the period in which they held.
+
+    ``observations`` has one row per ``channel_id`` and ``observed_at``. A null
+    count equals a null one.
+    """
+    counts = F.struct("total_subscribers", "total_views")
+    rows = with_previous(observations.withColumn("day", utc_date("observed_at")), ["observed_at"], counts)
+    changes = rows.filter(F.col("previous").isNull() | ~F.col("previous").eqNullSafe(counts)).drop("previous")
+    return with_previous(changes, ["observed_at"], F.struct("observed_at"), backwards=True).select(
+        "channel_id", F.col("observed_at").alias("valid_from"), F.col("previous.observed_at").alias("valid_to"),
+        "total_subscribers", "total_views")
+
+
+def _calls(answers: DataFrame, kind: str) -> DataFrame:
+    """One row per API call; a call stored twice counts once, compared by a digest of its answer."""
+    body = F.from_json("payload", "items array<string>")
+    answered = F.coalesce(is_json_object("payload") & body["items"].isNotNull(), F.lit(False))
+    keys = [c for c in answers.columns if c not in ("payload", "stored_at")]
+    return (answers.select(*keys, F.sha2("payload", 256).alias("digest"), (~answered).alias("failed")).distinct()
+            .select(utc_date("observed_at").alias("day"), F.lit(kind).alias("kind"), "failed"))
+
+
+def api_quota_daily(searches: DataFrame, details: DataFrame, channels: list[DataFrame], search_units: int,
+                    quota: int) -> DataFrame:
+    """Per UTC day: API calls by kind, failed calls, units used and whether they exceed the daily quota.
+
+    A search costs ``search_units``, any other call one unit, failed or not. A
+    call has failed when its answer is not a JSON object with an array of items.
+    """
+    calls = _calls(searches, "searches").unionByName(_calls(details, "details"))
+    for answers in channels:
+        calls = calls.unionByName(_calls(answers, "channels"))
+    counts = [F.count_if(F.col("kind") == k).alias(k) for k in ("searches", "details", "channels")]
+    units = F.col("searches") * search_units + F.col("details") + F.col("channels")
+    return (calls.groupBy("day").agg(*counts, F.count_if("failed").alias("failed"))
+            .withColumn("units", units).withColumn("over_quota", F.col("units") > quota))
+
+
 def new_uploads(searches: DataFrame, start: str) -> DataFrame:
     """Emit a channel's newest video whenever it differs from the previous counted poll's.
 
     Polls whose newest video was published at or before ``start`` (or at an
     unreadable time) are skipped and leave the state alone. So ``A,A,B,A``
     gives ``A,B,A``.
-
-    The comparison is a lag over each channel's polls in order. To keep a hot
-    channel from landing in one task, the lag is computed within
-    (channel, day) partitions, and each day's first poll takes its predecessor
-    from a small per-(channel, day) table of last videos.
     """
-    start_ts = F.lit(start).try_cast("timestamp")
-    counted = (poll_heads(searches)
-               .filter(F.col("published_at") > start_ts)
+    counted = (poll_heads(searches).filter(F.col("published_at") > F.lit(start).try_cast("timestamp"))
                .withColumn("day", utc_date("observed_at")))
-    order = [F.col("observed_at"), F.col("payload")]
-    in_day = Window.partitionBy("channel_id", "day").orderBy(*order)
-    with_prev = counted.withColumn("prev_in_day", F.lag("video_id").over(in_day)) \
-                       .withColumn("first_in_day", F.row_number().over(in_day) == 1)
-    last_of_day = (counted.groupBy("channel_id", "day")
-                   .agg(F.max(F.struct("observed_at", "payload", "video_id")).alias("l"))
-                   .select("channel_id", "day", F.col("l.video_id").alias("last_video")))
-    by_day = Window.partitionBy("channel_id").orderBy("day")
-    carried = (last_of_day.withColumn("prev_day_last", F.lag("last_video").over(by_day))
-               .select("channel_id", "day", "prev_day_last"))
-    joined = with_prev.join(carried, ["channel_id", "day"], "left")
-    prev = F.when(F.col("first_in_day"), F.col("prev_day_last")).otherwise(F.col("prev_in_day"))
-    emitted = joined.filter(prev.isNull() | (prev != F.col("video_id")))
-    return emitted.select("channel_id", "observed_at", "video_id", "published_at")
+    last = F.col("previous.video_id")
+    return (with_previous(counted, ["observed_at", "payload"], F.struct("video_id"))
+            .filter(last.isNull() | (last != F.col("video_id")))
+            .select("channel_id", "observed_at", "video_id", "published_at"))
 
 
 # -- details ------------------------------------------------------------------

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunereach.functions.instants import utc_date
 from tunereach.functions.text import fold, nfc
 from tunereach.operators.events import DELIVERY_ORDER, winning_deliveries
 
@@ -81,3 +82,32 @@ def near_miss_titles(classified: DataFrame, titles: DataFrame) -> DataFrame:
     with_fold = ordinary.withColumn("folded", fold("title_nfc"))
     return (with_fold.join(chart_folds, "folded")
             .select("title_nfc", "videos", "chart_titles"))
+
+
+def _used_tracks(clean: DataFrame) -> DataFrame:
+    """Per video, from its winning delivery: UTC publish day, ``title_nfc`` and the artist as delivered."""
+    winners = winning_deliveries(clean.select("video_id", *DELIVERY_ORDER, "published_at", "music_title", "music_artist"))
+    return winners.select("video_id", utc_date("published_at").alias("day"), nfc("music_title").alias("title_nfc"),
+                          "music_artist")
+
+
+def category_at_publish(clean: DataFrame, daily_titles: DataFrame) -> DataFrame:
+    """Each video's category by the chart of its own publish day; ``daily_titles`` holds (day, title_nfc)."""
+    charting = daily_titles.select("day", "title_nfc").distinct().withColumn("charting", F.lit(True))
+    return (_used_tracks(clean).join(charting, ["day", "title_nfc"], "left")
+            .select("video_id", "day", "title_nfc", music_category(artist_nfc="music_artist").cast("int").alias("music_track")))
+
+
+def track_adoption(clean: DataFrame, first_charted: DataFrame) -> DataFrame:
+    """Per charted title that videos use: whether they used it before it charted or followed the chart.
+
+    Videos are counted per title and day before the join, so a hit is a few rows there.
+    """
+    used = (_used_tracks(clean).filter(F.col("title_nfc").isNotNull() & F.col("music_artist").isNotNull())
+            .groupBy("title_nfc", "day").agg(F.count(F.lit(1)).alias("videos")))
+    before = F.when(F.col("day") < F.col("first_charted"), F.col("videos")).otherwise(0)
+    return (used.join(first_charted, "title_nfc").groupBy("title_nfc", "first_charted")
+            .agg(F.min("day").alias("first_used"), F.sum(before).alias("videos_before"),
+                 F.sum(F.col("videos") - before).alias("videos_since"))
+            .select("title_nfc", "first_charted", "first_used",
+                    F.datediff("first_charted", "first_used").alias("lead_days"), "videos_before", "videos_since"))

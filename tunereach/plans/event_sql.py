@@ -5,7 +5,7 @@ UTC whatever the session time zone.
 """
 
 from tunereach.functions.instants import ISO_INSTANT
-from tunereach.plans.chart_sql import PREPARED_CHART_CTE
+from tunereach.plans.chart_sql import DATE_OK, DEFAULT_LIST, PREPARED_CHART_CTE
 from tunereach.plans.settings import LATE_AFTER_SECONDS
 
 INSTANT = ISO_INSTANT.strip("^$")
@@ -123,3 +123,33 @@ ordinary AS (SELECT title_nfc, count(DISTINCT video_id) AS videos FROM classifie
              GROUP BY title_nfc)
 SELECT o.title_nfc, o.videos, f.chart_titles
 FROM ordinary o JOIN folds f ON lower(trim(o.title_nfc, ' ' || chr(9) || chr(10) || chr(13))) = f.folded"""
+
+CATEGORY_AT_PUBLISH_SQL = f"""WITH {CLASSIFIED_CTE},
+published AS (SELECT *, CAST(timezone('UTC', published_at) AS DATE) AS day FROM winners),
+lines AS (
+  SELECT p.day, c.spotify_id, c.source_file, c.line_no, c.name
+  FROM (SELECT DISTINCT day FROM published) p
+  JOIN (SELECT * FROM chart_entries WHERE country IN ({DEFAULT_LIST}) AND {DATE_OK}) c
+    ON try_cast(c.snapshot_date AS DATE) BETWEEN p.day - INTERVAL 1 DAY AND p.day
+),
+charting AS (
+  SELECT DISTINCT day, nfc_normalize(name) AS title_nfc FROM (
+    SELECT *, row_number() OVER (PARTITION BY day, spotify_id ORDER BY source_file, line_no) AS rn FROM lines)
+  WHERE rn = 1 AND name IS NOT NULL
+)
+SELECT p.video_id, p.day, p.title_nfc, CASE WHEN p.title_nfc IS NULL OR p.artist_nfc IS NULL THEN 0
+  WHEN c.title_nfc IS NOT NULL THEN 2 ELSE 1 END::INTEGER AS music_track
+FROM published p LEFT JOIN charting c ON c.day = p.day AND c.title_nfc = p.title_nfc"""
+
+TRACK_ADOPTION_SQL = f"""WITH {CLASSIFIED_CTE},
+charted AS (
+  SELECT nfc_normalize(name) AS title_nfc, min(try_cast(snapshot_date AS DATE)) AS first_charted
+  FROM chart_entries WHERE name IS NOT NULL AND country IN ({DEFAULT_LIST}) AND {DATE_OK} GROUP BY 1
+),
+used AS (
+  SELECT title_nfc, CAST(timezone('UTC', published_at) AS DATE) AS day
+  FROM winners WHERE title_nfc IS NOT NULL AND artist_nfc IS NOT NULL
+)
+SELECT title_nfc, first_charted, min(day) AS first_used, (first_charted - min(day))::INTEGER AS lead_days,
+  count(*) FILTER (WHERE day < first_charted) AS videos_before, count(*) FILTER (WHERE day >= first_charted) AS videos_since
+FROM used JOIN charted USING (title_nfc) GROUP BY title_nfc, first_charted"""

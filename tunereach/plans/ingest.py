@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunereach.operators import ingest as ig
-from tunereach.plans.settings import MONITOR_START, NEWEST_PER_CHANNEL
-from tunereach.sources.tables import CHANNELS, DETAILS, RECOGNITIONS, SEARCHES, read_table
+from tunereach.plans.settings import DAILY_QUOTA, MONITOR_START, NEWEST_PER_CHANNEL, SEARCH_UNITS
+from tunereach.sources.tables import CHANNELS, DETAILS, POLLS, RECOGNITIONS, SEARCHES, read_table
 
 
 def channel_counters(spark: SparkSession, root: str) -> DataFrame:
@@ -88,3 +88,9 @@ def upload_gate_funnel(spark: SparkSession, root: str) -> DataFrame:
 def upload_events(spark: SparkSession, root: str) -> DataFrame:
     """The wire event (JSON text) of every new Short, keyed by video id."""
     return ig.assemble_events(enrich_uploads(spark, root))
+
+
+def api_quota_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how much of the video platform's API quota the stored calls used, and how many failed."""
+    return ig.api_quota_daily(read_table(spark, root, SEARCHES), read_table(spark, root, DETAILS),
+                              [read_table(spark, root, CHANNELS), read_table(spark, root, POLLS)], SEARCH_UNITS, DAILY_QUOTA)

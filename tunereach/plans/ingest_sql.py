@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the stored-answer jobs return, over the stored tables as views."""
 
 from tunereach.functions.instants import ISO_INSTANT
-from tunereach.plans.settings import MONITOR_START, NEWEST_PER_CHANNEL
+from tunereach.plans.settings import DAILY_QUOTA, MONITOR_START, NEWEST_PER_CHANNEL, SEARCH_UNITS
 
 INSTANT = ISO_INSTANT.strip("^$")
 
@@ -193,3 +193,36 @@ flags AS (
 SELECT day, count(*) AS seen, count(*) FILTER (WHERE a) AS after_start, count(*) FILTER (WHERE a AND k) AS known_channel,
   count(*) FILTER (WHERE a AND k AND s) AS shorts, count(*) FILTER (WHERE a AND k AND s AND m) AS recognised
 FROM flags GROUP BY day"""
+
+
+def _calls(table: str, key: str, kind: str) -> str:
+    failed = f"coalesce(json_type({_obj()}, '$.items') <> 'ARRAY', true)"
+    return f"SELECT DISTINCT '{kind}' AS kind, '{table}' AS source, {key} AS id, observed_at, payload, {failed} AS failed FROM {table}"
+
+
+API_QUOTA_DAILY_SQL = f"""WITH calls AS (
+  {_calls("search_payloads", "channel_id", "searches")} UNION ALL {_calls("detail_payloads", "video_id", "details")}
+  UNION ALL {_calls("channel_payloads", "channel_id", "channels")} UNION ALL {_calls("channel_polls", "channel_id", "channels")}
+), days AS (
+  SELECT CAST(timezone('UTC', observed_at) AS DATE) AS day, count(*) FILTER (WHERE kind = 'searches') AS searches,
+    count(*) FILTER (WHERE kind = 'details') AS details, count(*) FILTER (WHERE kind = 'channels') AS channels,
+    count(*) FILTER (WHERE failed) AS failed
+  FROM calls GROUP BY 1
+)
+SELECT *, {SEARCH_UNITS} * searches + details + channels AS units,
+  {SEARCH_UNITS} * searches + details + channels > {DAILY_QUOTA} AS over_quota
+FROM days"""
+
+CHANNEL_COUNTER_HISTORY_SQL = f"""WITH {CHANNEL_COUNTERS_CTE.replace("channel_payloads", "channel_polls")},
+observations AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY channel_id, observed_at
+      ORDER BY total_subscribers DESC NULLS LAST, total_views DESC NULLS LAST) AS rn FROM counters) WHERE rn = 1
+), changes AS (
+  SELECT * FROM observations
+  QUALIFY row_number() OVER w = 1 OR total_subscribers IS DISTINCT FROM lag(total_subscribers) OVER w
+    OR total_views IS DISTINCT FROM lag(total_views) OVER w
+  WINDOW w AS (PARTITION BY channel_id ORDER BY observed_at)
+)
+SELECT channel_id, observed_at AS valid_from,
+  lead(observed_at) OVER (PARTITION BY channel_id ORDER BY observed_at) AS valid_to, total_subscribers, total_views
+FROM changes"""

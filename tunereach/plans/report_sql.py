@@ -2,6 +2,7 @@
 
 from tunereach.plans.event_sql import CLASSIFIED_CTE
 from tunereach.plans.settings import TOP_TITLES
+from tunereach.plans.training_sql import CHECKED_CTE
 
 
 def _mix(key: str, group: str) -> str:
@@ -39,3 +40,18 @@ HEAVY_HITTER_TRACKS_APPROX_SQL = f"""WITH {CLASSIFIED_CTE},
 counts AS (SELECT title_nfc, count(*) AS approx_count FROM classified WHERE title_nfc IS NOT NULL GROUP BY 1)
 SELECT title_nfc, approx_count FROM counts
 WHERE approx_count >= 0.01 * (SELECT sum(approx_count) FROM counts)"""
+
+_VALUES = """unnest(['day_of_week', 'music_track', 'total_subscribers']) AS feature, unnest([day_of_week, music_track,
+    CASE WHEN total_subscribers < 10 THEN 0 ELSE length(total_subscribers::VARCHAR) - 1 END]::BIGINT[]) AS value"""
+
+FEATURE_DRIFT_MONTHLY_SQL = f"""WITH {CLASSIFIED_CTE}, {CHECKED_CTE},
+seen AS (SELECT CAST(date_trunc('month', timezone('UTC', published_at)) AS DATE) AS month, {_VALUES}
+         FROM winners WHERE total_subscribers IS NOT NULL),
+taught AS (SELECT {_VALUES} FROM features),
+keys AS (SELECT DISTINCT month, feature, value FROM seen
+         UNION SELECT m.month, t.feature, t.value FROM (SELECT DISTINCT month FROM seen) m, taught t)
+SELECT month, feature, value, uploads, uploads / sum(uploads) OVER (PARTITION BY month, feature) AS upload_share,
+  taught / nullif((SELECT count(*) FROM features), 0) AS training_share
+FROM (SELECT k.*, (SELECT count(*) FROM seen s WHERE s.month = k.month AND s.feature = k.feature AND s.value = k.value) AS uploads,
+        (SELECT count(*) FROM taught t WHERE t.feature = k.feature AND t.value = k.value) AS taught
+      FROM keys k)"""

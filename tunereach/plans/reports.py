@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunereach.functions.instants import utc_date
+from tunereach.ml.features import feature_drift_monthly as feature_drift
+from tunereach.ml.scoring import scorable
+from tunereach.operators import charts as ch
+from tunereach.operators import music as mu
 from tunereach.operators import reports as rp
 from tunereach.operators.music import winning_categories
+from tunereach.plans.charts import chart_lines
 from tunereach.plans.charts import viral_titles as viral_title_set
 from tunereach.plans.events import classified_events, clean_topic
 from tunereach.plans.scoring import TEXTS, scored_table
-from tunereach.plans.settings import TOP_CHANNELS, TOP_TITLES
+from tunereach.plans.settings import CHART_DAYS, TOP_CHANNELS, TOP_TITLES
+from tunereach.plans.training import training_features
 
 
 def winners(spark: SparkSession, root: str) -> DataFrame:
@@ -93,3 +99,18 @@ def heavy_hitter_tracks_approx(spark: SparkSession, root: str) -> DataFrame:
 def delivery_lag_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile delivery delay per day of append."""
     return rp.delivery_lag_quantiles(clean_topic(spark, root))
+
+
+def feature_drift_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Model features of each month's scored uploads against those of the training rows."""
+    return feature_drift(scorable(winners(spark, root)), training_features(spark, root))
+
+
+def category_at_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Each video's music category by the chart of its own publish day."""
+    return mu.category_at_publish(clean_topic(spark, root, distinct=False), ch.daily_titles(chart_lines(spark, root), CHART_DAYS))
+
+
+def track_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """Per charted title, whether videos used it before it charted or followed the chart."""
+    return mu.track_adoption(clean_topic(spark, root, distinct=False), ch.first_charted(chart_lines(spark, root)))

@@ -12,3 +12,5 @@ NEWEST_PER_CHANNEL = 3
 HOLDOUT_FROM = "2026-01-01"
 TOP_TITLES = 20
 TOP_CHANNELS = 10
+SEARCH_UNITS = 100
+DAILY_QUOTA = 10_000

@@ -112,3 +112,14 @@ def model_holdout_error(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def virality_factors(spark: SparkSession, root: str) -> DataFrame:
+    """How much each feature drives the predicted views, likes and comments, ranked per target."""
+    return spark.createDataFrame(md.factor_shares(models_for(spark, root)),
+                                 "target string, feature string, importance double, rank int")
+
+
+def music_lift_within_channels(spark: SparkSession, root: str) -> DataFrame:
+    """How much better videos with music did than the same channel's videos without."""
+    return fe.music_lift_within_channels(fe.training_rows(labelled(spark, root)))

@@ -36,3 +36,20 @@ OBSERVED_REACH_BY_CATEGORY_SQL = f"""WITH {CHECKED_CTE}
 SELECT music_track, count(*) AS videos, avg(label_views) AS mean_log_views, avg(label_likes) AS mean_log_likes,
   avg(label_comments) AS mean_log_comments
 FROM features GROUP BY music_track"""
+
+MUSIC_LIFT_WITHIN_CHANNELS_SQL = f"""WITH {CHECKED_CTE},
+labels AS (
+  SELECT channel_info.channel_id AS channel_id, music_track, unnest(['views', 'likes', 'comments']) AS target,
+    unnest([ln(1 + video_nviews), ln(1 + video_nlikes), ln(1 + video_ncomments)]) AS label
+  FROM reasoned WHERE reason IS NULL AND channel_info.channel_id IS NOT NULL
+),
+means AS (SELECT channel_id, music_track, target, avg(label) AS label FROM labels GROUP BY ALL),
+differences AS (
+  SELECT m.music_track, m.target, m.label - b.label AS difference
+  FROM means m JOIN means b ON b.channel_id = m.channel_id AND b.target = m.target AND b.music_track = 0
+  WHERE m.music_track IN (1, 2)
+),
+kinds AS (SELECT * FROM (VALUES (1::BIGINT), (2)) AS k(music_track), (VALUES ('views'), ('likes'), ('comments')) AS t(target))
+SELECT music_track, target, count(difference) AS channels, avg(difference) AS lift,
+  stddev_samp(difference) / sqrt(count(difference)) AS std_error
+FROM kinds LEFT JOIN differences USING (music_track, target) GROUP BY music_track, target"""

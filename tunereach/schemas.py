@@ -92,3 +92,11 @@ RELAY_FIELDS = ["user_agent", "event", "host", "url", "http", "@version", "log",
 FEATURES = ["total_subscribers", "year", "month", "day_of_week", "music_track"]
 TARGETS = ["views", "likes", "comments"]
 SCENARIOS = [("no_music", 0), ("music_base", 1), ("music_top", 2)]
+
+#: Stored observations of channel counters; those that start a period say when it ended.
+OBSERVATIONS = T.StructType([
+    T.StructField("observation", T.StructType([T.StructField("channel_id", T.StringType()),
+                                               T.StructField("observed_at", T.TimestampType())])),
+    T.StructField("total_subscribers", T.LongType()), T.StructField("total_views", T.LongType()),
+    T.StructField("starts", T.BooleanType()), T.StructField("valid_to", T.TimestampType()),
+])

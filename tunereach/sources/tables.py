@@ -9,6 +9,7 @@ SEARCHES = "search_payloads"
 DETAILS = "detail_payloads"
 RECOGNITIONS = "recognition_payloads"
 CHANNELS = "channel_payloads"
+POLLS = "channel_polls"
 CHART = "chart_entries"
 TRAINING = "training_videos"
 
