@@ -1,5 +1,7 @@
 """Models: settings, fit quality against the mean, save/load round trip, what-if scoring laws."""
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +61,14 @@ def test_scored_table_has_one_row_per_video(spark, small, fitted):
     table = scoring.score_uploads(spark, small)
     assert table.columns == sc.SCORED_COLUMNS
     assert table.count() == table.select("video_id").distinct().count()
+
+
+def test_factor_shares_are_summed_gains(spark, fitted, scratch):
+    path = md.save_models(fitted, scratch)
+    rows = md.factor_shares(fitted)
+    assert len(rows) == 15 and all(abs(sum(r[2] for r in rows if r[0] == t) - 1) < 1e-9 for t in TARGETS)
+    (data,) = glob.glob(f"{path}/model_views/stages/1_*/data")
+    splits = spark.read.parquet(data).select("nodeData.*").filter("leftChild >= 0")
+    gains = {r[0]: r[1] for r in splits.groupBy("split.featureIndex").agg(F.sum(F.col("gain") * F.col("rawCount"))).collect()}
+    views = [r for r in rows if r[0] == "views"]
+    assert [r[2] for r in sorted(views, key=lambda r: r[3])] == pytest.approx(sorted((g / sum(gains.values()) for g in gains.values()), reverse=True))
