@@ -6,8 +6,8 @@ chi-squared variable. A kd-tree over the projections deals the vectors into
 cells. A query first searches its own cell: projected neighbours are verified
 on the original vectors, bucket by bucket from the nearest on, until the next
 ones lie so far out that a vector nearer than the best found would, with
-probability ``SURE``, have come earlier. The distance so found bounds which other cells it must visit, and
-the same test ends the search there.
+probability ``SURE``, have come earlier. The distance so found bounds which
+other cells it must visit, and the same test ends the search there.
 
 Largest inner products are nearest neighbours after one more coordinate has
 brought all vectors to the same length.
@@ -235,8 +235,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20) -> Dat
     doubles = sound.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     placed = doubles.mapInArrow(_place(tree, longest, False), schema_placed).checkpoint()
     asking = doubles.filter(queries).mapInArrow(_place(tree, longest, True), schema_placed).checkpoint()
-    # a leaf with more vectors than a task should hold, such as one of many equal vectors, is dealt to several cells
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
+    # a leaf with more vectors than a task should hold, such as one of many equal vectors, is dealt to several cells;
+    # the sample bounds the number of leaves, so this table fits everywhere
+    blocks = F.broadcast(placed.groupBy("leaf").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks")).checkpoint())
     cell = (F.col("leaf").cast("long") * (1 << 31) + F.col("block")).alias("cell")
     index = (placed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
              .select(cell, F.lit(0).alias("asks"), "vec_id", "embedding", F.lit(0.0).alias("bound")))
