@@ -175,7 +175,9 @@ def near_links(documents: DataFrame, signed: DataFrame, shingle: int, percent: i
         return rows.groupBy("centre", "doc_id").agg(F.first("weight").alias("weight"))
 
     gathered = members(places).checkpoint()
-    sized = gathered.join(_blocks(gathered, "blocks"), "centre")
+    # a written table of the few split gatherings lets Spark send it around or split the largest ones in the join
+    split = _blocks(gathered, "blocks").filter("blocks > 1").checkpoint()
+    sized = gathered.join(split, "centre", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     blocks = F.when(F.col("doc_id") == F.col("centre"), _every("blocks")).otherwise(F.array(_own("blocks")))
     dealt = sized.select("centre", F.explode(blocks).alias("one"), F.lit(0).alias("two"), "doc_id")
     links = _compare(documents, dealt, shingle, percent).checkpoint()
@@ -188,7 +190,7 @@ def near_links(documents: DataFrame, signed: DataFrame, shingle: int, percent: i
         return links.select("high", "low")
     shared = places.join(apart, ["centre", "doc_id"], "left_semi").select("band").distinct()
     others = members(places.join(shared, "band", "left_semi")).checkpoint()
-    sizes = _blocks(apart, "rows").join(_blocks(others, "columns"), "centre")
+    sizes = _blocks(apart, "rows").join(_blocks(others, "columns"), "centre").checkpoint()
     dealt = (apart.join(sizes, "centre").select("centre", _own("rows").alias("one"), F.explode(_every("columns")).alias("two"), "doc_id")
              .unionByName(others.join(sizes, "centre").select(
                  "centre", F.explode(_every("rows")).alias("one"), _own("columns").alias("two"), "doc_id")).distinct())
