@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tunereach.llm import jobs, language_id, quality
@@ -19,6 +20,18 @@ def test_held_out_languages(spark):
     assert len(rows) > 200 and sum(r["lang"] == r["lang_pred"] for r in rows) >= 0.97 * len(rows)
 
 
+@pytest.mark.parametrize("left_out", ["en", "es"])
+def test_long_texts_in_an_untaught_latin_language_go(spark, left_out):
+    documents = spark.read.parquet(f"{root()}/documents.parquet").filter(f"length(text) >= {language_id.LONG}")
+    held_out = language_id.held_out(F.col("doc_id"), 3, 1)
+    prototypes = language_id.learn_prototypes(documents.filter(~held_out & (F.col("lang") != left_out)))
+    asked = documents.filter(held_out)
+    untaught, taught = F.count_if(F.col("lang") == left_out), F.count_if(F.col("lang") != left_out)
+    before = asked.agg(untaught, taught).first()
+    after = language_id.keep_known_languages(asked, prototypes).agg(untaught, taught).first()
+    assert before[0] > 20 and after[0] <= 0.05 * before[0] and after[1] >= 0.97 * before[1]
+
+
 def test_odd_texts_have_no_language(spark, documents):
     taught = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), ("x", None), (None, "fr")],
                                    "text string, lang string")
