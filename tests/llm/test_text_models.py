@@ -46,6 +46,17 @@ def test_odd_texts_have_no_language(spark, documents):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_a_large_table(spark):
+    rows = spark.range(60_000).selectExpr("concat('word ', id) as text", "if(id % 3000 = 0, concat('rare', id), 'common') as lang")
+    assert len(language_id.learn_prototypes(rows)) == 21
+
+
+def test_documents_stay_when_no_language_was_learned(spark, documents):
+    docs = documents([(1, None), (2, "some words"), (3, "漢字かな" * 80)])
+    prototypes = language_id.learn_prototypes(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert prototypes == {} and language_id.keep_known_languages(docs, prototypes).count() == 3
+
+
 def test_held_out_quality(spark):
     labels = spark.read.parquet(f"{root()}/labels.parquet")
     rows = jobs.document_quality(spark, root()).join(labels, "doc_id").filter("held_out").collect()

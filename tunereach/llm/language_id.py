@@ -25,7 +25,6 @@ from tunereach.llm import textarrays
 
 DIMENSIONS = 1024
 GRAM = 3
-SAMPLE_ROWS = 20_000
 UNKNOWN = "und"
 #: Of held-out long texts, 99.6 % in a taught language reach ``LEAST``, but 0.6 % in a language that was left out.
 LONG, LEAST = 200, 0.35
@@ -109,16 +108,14 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["lang", "bundle"])
 
 
-def learn_prototypes(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[str, np.ndarray]:
+def learn_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     """Prototypes by language from ``text`` and ``lang``; rows without a language or a letter teach nothing.
 
-    About ``sample_rows`` rows at most are used, chosen by a hash of the text.
-    Tasks bundle their own texts, so a vector for each language leaves a task.
+    Every labelled row teaches, so a rare language is learned from a table of
+    any size. Tasks bundle their own texts, so a vector for each language
+    leaves a task.
     """
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    share = sample_rows / max(labelled.count(), 1)
-    if share < 1:
-        labelled = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = (labelled.mapInArrow(_bundle, "lang string, bundle array<long>")
             .select("lang", F.posexplode("bundle").alias("at", "value")).groupBy("lang", "at").agg(F.sum("value").alias("value"))
             .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("all")).collect())
@@ -182,7 +179,10 @@ def keep_known_languages(documents: DataFrame, prototypes: dict[str, np.ndarray]
 
     Those have no letter, or at least ``LONG`` characters and a score below
     ``LEAST``; a shorter text has too few n-grams for a high score and stays.
+    When no language was learned, nothing tells documents apart and all stay.
     """
+    if not prototypes:
+        return documents
     return documents.mapInArrow(_keep(prototypes, documents.columns.index("text")), documents.schema)
 
 
