@@ -40,3 +40,9 @@ def test_few_and_no_vectors(spark):
     rows = nv.nearest_vectors(few, F.col("vec_id") == 0).collect()
     assert sorted((r["rank"], r["vec_id"], r["score"]) for r in rows) == [(1, 2, 1.0), (2, 1, 0.5)]
     assert nv.nearest_vectors(few.limit(0), F.lit(True)).collect() == []
+
+
+def test_an_overlong_vector_leaves_the_others_in(spark):
+    rows = [(0, [1.0, 0.0], "x"), (1, [0.5, 0.0], "x"), (2, [1.0, 0.0, 9.0], "x")]
+    found = nv.nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.lit(True)).collect()
+    assert sorted((r["query_id"], r["vec_id"], r["score"]) for r in found) == [(0, 1, 0.5), (1, 0, 0.5)]

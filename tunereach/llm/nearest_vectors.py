@@ -210,9 +210,10 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20) -> Dat
     rows ask. A query is no candidate for itself. Scores are inner products of
     the original vectors in double precision, ties go to the smaller
     ``vec_id``, and fewer candidates give fewer rows. Vectors that are null,
-    zero, of another length than the longest, or hold null, infinite or
-    not-a-number components take no part. Every vector is indexed; only the
-    tree's splits come from a sample of about ``SAMPLE_ROWS`` projections.
+    zero, of another length than most (of equally common lengths the smallest
+    counts), or hold null, infinite or not-a-number components take no part.
+    Every vector is indexed; only the tree's splits come from a sample of about
+    ``SAMPLE_ROWS`` projections.
     """
     spark = vectors.sparkSession
     shared_dir(spark)
@@ -221,9 +222,10 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20) -> Dat
         "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) "
         "and exists(embedding, x -> x != 0)")
     length = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    size = sound.agg(F.max(F.size("embedding"))).first()[0]
-    if size is None:
+    usual = sound.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    size = usual["size"]
     sound = sound.filter(F.size("embedding") == size)
     total, longest = sound.agg(F.count("*"), F.sqrt(F.max(length))).first()
     part = int(min(1.0, SAMPLE_ROWS / total) * (1 << 30))
