@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tunereach.llm import chat_format, secret_scan, url_filter
 
 
@@ -41,6 +43,14 @@ def test_conversations_round_trip(spark):
     assert all(len(w["text"]) / 4 <= 200 + 2 * single for w in windows.collect())
 
 
+def test_windows_keep_the_budget_in_any_script(spark):
+    rows = [(1, t, ["user", "assistant"][t % 2], "漢字かな" * 8) for t in range(30)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat_format.format_conversations(turns, budget=600, history=150).collect()
+    assert len(windows) > 1 and all(len(w["text"].encode()) <= 600 for w in windows)
+    assert chat_format.format_conversations(turns, budget=600, history=150, tokens=F.lit(10)).count() == 1
+
+
 def test_secrets(documents):
     key = "q7ZpL2vXr9TbN4wKs8YdH3mGf6JcR1aE"
     text = f"é password = 'hunter22' AKIA{'A1' * 8} {'0af' * 8} token: abc, secret: token: abcdefg {key} Donaudampfschifffahrtsgesellschaft2 ok"

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>\n"
 #: What follows the first character of a control string, of this template and of others in use.
 _CONTROL = r"(?=\|im_start\|>|\|im_end\|>|\|endoftext\|>|/?s>|/?INST\])"
-BUDGET, HISTORY, CHARS_PER_TOKEN = 2048, 512, 4
+BUDGET, HISTORY = 2048, 512
 
 
 def escape(text: Column) -> Column:
@@ -32,25 +32,29 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[]\\*)\\" + _CONTROL, "$1")
 
 
-def format_conversations(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def format_conversations(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY,
+                         tokens: Column | None = None) -> DataFrame:
     """``conv_id``, ``window`` (from 0), ``text``, ``repeated`` and ``loss`` for every training window.
 
     ``text`` starts with ``repeated`` characters of context from earlier
     windows. ``loss`` lists start and end (exclusive) of every assistant text to
     learn. Rows have ``conv_id``, ``turn``, ``role``, ``text`` and are taken by
     turn (null first; equal turns by role and text). Null roles and texts count
-    as empty. A token is taken as four characters. A window holds at most
+    as empty. ``tokens`` counts the tokens of a turn as written, marks included;
+    where it is missing or null, the turn's UTF-8 bytes count, since a tokenizer
+    that works on bytes never gives more tokens. A window holds at most
     ``budget`` tokens, unless a single turn or the system turn is larger. The
     system turn is a first turn with that role.
     """
-    turns = conversations.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
+    counted = (F.lit(None) if tokens is None else tokens).cast("long").alias("counted")
+    turns = conversations.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")], counted)
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     head = F.concat(F.lit(START), escape(F.col("role")), F.lit("\n"))
     turns = (turns.withColumn("at", F.row_number().over(order))
-             .select("conv_id", "at", "role", head.alias("head"), escape(F.col("text")).alias("body"))
+             .select("conv_id", "at", "role", "counted", head.alias("head"), escape(F.col("text")).alias("body"))
              .withColumn("piece", F.concat("head", "body", F.lit(END)))
              .withColumn("chars", F.length("piece").cast("long"))
-             .withColumn("tokens", F.ceil(F.col("chars") / CHARS_PER_TOKEN)))
+             .withColumn("tokens", F.coalesce("counted", F.octet_length("piece").cast("long"))))
     so_far = Window.partitionBy("conv_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     turns = turns.select(
         "conv_id", "at", "piece", (F.sum("tokens").over(so_far)).alias("tokens"), F.sum("chars").over(so_far).alias("chars"),
