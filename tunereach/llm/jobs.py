@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunereach.llm import (chat_format, decontamination, language_id, line_dedup, near_duplicates, nearest_vectors,
-                           packing, quality, secret_scan, url_filter)
+                           packing, prefix_trie, quality, secret_scan, url_filter)
 from tunereach.sources.tables import read_table
 
 
@@ -99,3 +99,15 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
                        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
                        F.col("formatted_chars").cast("long").alias("formatted_chars"))
+
+
+def trie_nodes(turns: DataFrame, turnless: DataFrame) -> DataFrame:
+    """The prefix trie of conversations: a row per node, with what caching its subtree's shared turns saves.
+
+    ``ends_sha256`` is the digest of the conversations that end at the node.
+    """
+    nodes, ends = prefix_trie.prefix_trie(turns, turnless)
+    nodes = nodes.join(prefix_trie.end_digests(ends), ["key_a", "key_b"], "left")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                        F.col("saved_bytes").alias("saved_tokens"),
+                        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
