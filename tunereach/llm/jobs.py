@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunereach.llm import (chat_format, decontamination, language_id, line_dedup, near_duplicates, nearest_vectors,
-                           packing, prefix_trie, quality, secret_scan, url_filter)
+from tunereach.llm import (chat_format, decontamination, language_id, license_scan, line_dedup, near_duplicates,
+                           nearest_vectors, packing, prefix_trie, quality, secret_scan, url_filter)
 from tunereach.sources.tables import read_table
 
 
@@ -111,3 +111,12 @@ def trie_nodes(turns: DataFrame, turnless: DataFrame) -> DataFrame:
     return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
                         F.col("saved_bytes").alias("saved_tokens"),
                         F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and statements of every document: counts, first and last place, labels and a score."""
+    found = license_scan.scan_licenses(read_table(spark, root, "documents"))
+    n_base = F.aggregate("phrases", F.lit(0).cast("long"), lambda n, p: n + F.coalesce(p["n"], F.lit(0).cast("long")))
+    return found.select("doc_id", "n_words", n_base.alias("n_base"), F.array_min("phrases.first").alias("first_word"),
+                        F.array_max("phrases.last").alias("last_word"), F.array_join("base_labels", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
