@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunereach.llm import (chat_format, decontamination, language_id, license_scan, line_dedup, near_duplicates,
-                           nearest_vectors, packing, prefix_trie, quality, secret_scan, url_filter)
+                           nearest_vectors, packing, prefix_trie, quality, secret_scan, url_filter, whitening)
 from tunereach.sources.tables import read_table
 
 
@@ -120,3 +120,14 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", n_base.alias("n_base"), F.array_min("phrases.first").alias("first_word"),
                         F.array_max("phrases.last").alias("last_word"), F.array_join("base_labels", ",").alias("base_labels"),
                         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every sound vector on its eight principal components, a row for each, in units of standard deviations.
+
+    ``deviation`` is null where the exact value has more than 64 bits.
+    """
+    found = whitening.whiten(read_table(spark, root, "embeddings"))
+    rows = found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "value"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+                       "value.whitened", "value.explained", "identity_error")
