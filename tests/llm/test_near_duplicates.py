@@ -50,6 +50,24 @@ def test_groups_equal_all_pairs(documents, monkeypatch, block):
     assert found == brute_force(rows, 4, 80)
 
 
+def test_texts_are_read_once_for_signing_and_once_for_each_comparison(spark, documents, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 3_000)
+    rows, seen = made_up(), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    docs = documents(rows).select("doc_id", "text")
+    nd.near_duplicates(docs.mapInArrow(count, docs.schema), 4).collect()
+    assert seen.value <= 3 * len(rows)
+
+
+def test_linked_documents_agree_in_enough_minima():
+    assert nd.least_agreement(80) == 77 and nd.least_agreement(100) == 128
+
+
 def test_one_document_of_a_group_stays_with_all_columns(documents):
     docs = documents([(5, "a b c d e f g"), (2, "A b c d e f g"), (9, "quite another text of some length"), (1, None)])
     kept = nd.drop_near_duplicates(docs)

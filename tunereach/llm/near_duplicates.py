@@ -3,22 +3,26 @@
 1. Every document becomes the set of its distinct word shingles. Documents
    with equal sets are one class, and only the smallest document of a class
    goes on, so thousands of exact copies cost one.
-2. ``BANDS * ROWS`` universal hash minima of the set, cut into bands. Two sets
-   of similarity 0.8 share no band with a probability of 5e-8.
+2. ``BANDS * ROWS`` universal hash minima of the set, 16 bits of each, are its
+   signature, and runs of ``ROWS`` of them its bands. Two sets of similarity 0.8
+   share no band with a probability of 5e-8.
 3. The members of each band bucket are gathered around its smallest document.
-   Most buckets of one group of copies have the same one, so a document's text
-   is sent about once or twice, not once for each band.
-4. Around each such document, all shared shingles are counted on the full sets
-   with one matrix product, and only a spanning set of confirmed links leaves
-   the task. A large gathering is dealt in blocks, each with the smallest
-   document: what is linked to it in any block belongs together, so near copies
-   cost one comparison each. Only documents not linked to it meet the members
-   of other blocks, and of these only those that share a band with one of them.
-5. Alternating large-star and small-star steps turn links into components.
+   Most buckets of one group of copies have the same one, so a document is sent
+   about once or twice, not once for each band.
+4. Gathered documents are verified by signature: one without a partner that
+   agrees in enough minima can't be linked and stays behind.
+5. Only then are the texts of the others sent. All shared shingles are counted on
+   the full sets with one matrix product, and only a spanning set of confirmed
+   links leaves the task. A large gathering is dealt in blocks, each with the
+   smallest document: what is linked to it in any block belongs together, so near
+   copies cost one comparison each. Documents not linked to it meet the members of
+   other blocks that share a band with one of them, again by signature first.
+6. Alternating large-star and small-star steps turn links into components.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +35,8 @@ from tunereach.llm.components import connected_components
 from tunereach.session import shared_dir
 
 BANDS, ROWS = 32, 4
+MISS = 1e-7  # probability that the signatures of linked documents agree too little
+FEW = 1_000_000  # ids that are sent to every task, 8 MB; more are joined by a shuffle
 BLOCK = 1_000_000  # shingles in one block of a gathering; a document counts as at least 500
 
 
@@ -47,29 +53,36 @@ def _sign(size: int):
                 full = np.flatnonzero(sizes)
                 at = bounds[:-1][full]
                 keys = np.zeros((2, len(sizes)), np.uint64)
-                bands = np.zeros((len(full), BANDS), np.uint64)
+                minima = np.zeros((len(sizes), BANDS * ROWS), np.uint16)
                 if len(full):
                     # equal sets have equal sums and equal exclusive ors of their mixed hashes
                     keys[0, full] = np.add.reduceat(textarrays.mix(sets), at)
                     keys[1, full] = np.bitwise_xor.reduceat(textarrays.mix(sets + np.uint64(1)), at)
                     for k in range(BANDS * ROWS):
-                        minima = np.minimum.reduceat(sets * factors[k] + terms[k], at)
-                        bands[:, k // ROWS] = textarrays.mix(bands[:, k // ROWS] + minima + np.uint64(k))
-                ends = np.zeros(len(sizes) + 1, np.int32)
-                np.cumsum((sizes > 0) * BANDS, out=ends[1:])
+                        minima[full, k] = textarrays.mix(np.minimum.reduceat(sets * factors[k] + terms[k], at)) >> np.uint64(48)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(sizes)), pa.array(sizes, pa.int64()),
                     pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.reshape(-1).view(np.int64)))],
-                    ["doc_id", "n_shingles", "set_sum", "set_xor", "bands"])
+                    pa.FixedSizeBinaryArray.from_buffers(pa.binary(minima.shape[1] * 2), len(sizes), [None, pa.py_buffer(minima)])
+                    .cast(pa.binary())], ["doc_id", "n_shingles", "set_sum", "set_xor", "minima"])
 
     return run
 
 
 def signatures(documents: DataFrame, shingle: int) -> DataFrame:
-    """Per document: its number of distinct shingles, a 128-bit key of the whole set, and its band keys."""
+    """Per document: its number of distinct shingles, a 128-bit key of the whole set, and 16 bits of each minimum."""
     return documents.select("doc_id", "text").mapInArrow(
-        _sign(shingle), "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>")
+        _sign(shingle), "doc_id long, n_shingles long, set_sum long, set_xor long, minima binary")
+
+
+def least_agreement(percent: int) -> int:
+    """Equal minima that linked documents have at least, but for a probability of ``MISS``."""
+    n, p, below = BANDS * ROWS, percent / 100, 0.0
+    for k in range(n + 1):
+        below += math.comb(n, k) * p**k * (1 - p) ** (n - k)
+        if below > MISS:
+            return k
+    return n
 
 
 def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
@@ -146,11 +159,41 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _compare(documents: DataFrame, dealt: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _partners(percent: int):
+    """Drop documents without a partner in their group that agrees in enough minima."""
+    least = least_agreement(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _runs(batches, 3):
+            if group.num_rows < 2:
+                continue
+            group = group.combine_chunks()
+            minima = np.frombuffer(b"".join(group.column(4).to_pylist()), np.uint16).reshape(group.num_rows, -1)
+            found = np.zeros(group.num_rows, bool)
+            for a in range(0, len(minima), 256):
+                some = minima[a : a + 256]
+                equal = np.zeros((len(some), len(minima)), np.uint8)
+                for mine, all_of_them in zip(some.T, minima.T, strict=True):
+                    equal += mine[:, None] == all_of_them[None, :]
+                equal[np.arange(len(some)), a + np.arange(len(some))] = 0
+                found[a : a + 256] = (equal >= least).any(axis=1)
+            if found.any():
+                yield from group.select(range(4)).filter(pa.array(found)).to_batches()
+
+    return run
+
+
+def _compare(documents: DataFrame, signed: DataFrame, dealt: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links between the documents that ``dealt`` sends to the same ``centre``, ``one`` and ``two``."""
-    return (dealt.join(documents.select("doc_id", "text"), "doc_id").select("centre", "one", "two", "doc_id", "text")
-            .repartition("centre", "one", "two").sortWithinPartitions("centre", "one", "two")
-            .mapInArrow(_confirm(shingle, percent), "centre long, high long, low long"))
+    key = ["centre", "one", "two"]
+    near = (dealt.join(signed.select("doc_id", "minima"), "doc_id").select(*key, "doc_id", "minima")
+            .repartition(*key).sortWithinPartitions(*key)
+            .mapInArrow(_partners(percent), "centre long, one int, two int, doc_id long").checkpoint())
+    texts, needed = documents.select("doc_id", "text"), near.select("doc_id").distinct()
+    if near.count() <= FEW:
+        texts = texts.join(F.broadcast(needed), "doc_id", "left_semi")
+    return (near.join(texts, "doc_id").select(*key, "doc_id", "text").repartition(*key).sortWithinPartitions(*key)
+            .mapInArrow(_confirm(shingle, percent), "centre long, high long, low long")).checkpoint()
 
 
 def _blocks(members: DataFrame, name: str) -> DataFrame:
@@ -167,9 +210,11 @@ def _every(blocks: str) -> Column:
 
 def near_links(documents: DataFrame, signed: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Confirmed links (``high``, ``low``) that connect all documents of ``signed`` that belong together."""
-    buckets = signed.select("doc_id", (F.col("n_shingles") + 500).alias("weight"), F.explode("bands").alias("band"))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
+        k, F.substring("minima", k * (2 * ROWS) + 1, F.lit(2 * ROWS))))
+    buckets = signed.select("doc_id", (F.col("n_shingles") + 500).alias("weight"), F.explode(bands).alias("band"))
     centres = buckets.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    places = buckets.join(centres.drop("n"), "band")
+    places = buckets.join(centres.drop("n"), "band").checkpoint()
 
     def members(rows: DataFrame) -> DataFrame:
         return rows.groupBy("centre", "doc_id").agg(F.first("weight").alias("weight"))
@@ -180,7 +225,7 @@ def near_links(documents: DataFrame, signed: DataFrame, shingle: int, percent: i
     sized = gathered.join(split, "centre", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     blocks = F.when(F.col("doc_id") == F.col("centre"), _every("blocks")).otherwise(F.array(_own("blocks")))
     dealt = sized.select("centre", F.explode(blocks).alias("one"), F.lit(0).alias("two"), "doc_id")
-    links = _compare(documents, dealt, shingle, percent).checkpoint()
+    links = _compare(documents, signed, dealt, shingle, percent)
 
     # those of a split gathering that their block does not connect to the centre have yet to meet the other blocks
     found = links.filter("low = centre").select("centre", F.col("high").alias("doc_id"))
@@ -188,13 +233,14 @@ def near_links(documents: DataFrame, signed: DataFrame, shingle: int, percent: i
              .select("centre", "doc_id", "weight").checkpoint())
     if apart.isEmpty():
         return links.select("high", "low")
-    shared = places.join(apart, ["centre", "doc_id"], "left_semi").select("band").distinct()
-    others = members(places.join(shared, "band", "left_semi")).checkpoint()
+    own = places.join(split.select("centre"), "centre", "left_semi")
+    shared = own.join(apart, ["centre", "doc_id"], "left_semi").select("band").distinct()
+    others = members(own.join(shared, "band", "left_semi")).checkpoint()
     sizes = _blocks(apart, "rows").join(_blocks(others, "columns"), "centre").checkpoint()
     dealt = (apart.join(sizes, "centre").select("centre", _own("rows").alias("one"), F.explode(_every("columns")).alias("two"), "doc_id")
              .unionByName(others.join(sizes, "centre").select(
                  "centre", F.explode(_every("rows")).alias("one"), _own("columns").alias("two"), "doc_id")).distinct())
-    return links.unionByName(_compare(documents, dealt, shingle, percent)).select("high", "low")
+    return links.unionByName(_compare(documents, signed, dealt, shingle, percent)).select("high", "low")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -210,12 +256,11 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     shared_dir(documents.sparkSession)
     signed = signatures(documents, shingle).checkpoint()
     key = ["set_sum", "set_xor"]
-    classes = (signed.filter("n_shingles > 0").groupBy(*key)
-               .agg(F.min("doc_id").alias("first_id")))
-    firsts = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    found = connected_components(near_links(documents, firsts, shingle, percent))
-    classes = (classes.join(found, classes["first_id"] == found["node"], "left")
-               .select(*key, F.coalesce("component", "first_id").alias("group_id")))
+    first = F.min_by(F.struct("doc_id", "n_shingles", "minima"), "doc_id").alias("first")
+    classes = signed.filter("n_shingles > 0").groupBy(*key).agg(first).select(*key, "first.*").checkpoint()
+    found = connected_components(near_links(documents, classes.drop(*key), shingle, percent))
+    classes = (classes.select(*key, "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select(*key, F.coalesce("component", "doc_id").alias("group_id")))
     return (signed.select("doc_id", "n_shingles", *key).join(classes, key, "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("group_id")).otherwise(F.col("doc_id")))
             .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
