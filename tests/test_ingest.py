@@ -81,5 +81,5 @@ def test_relay_fields_are_dropped(spark):
     from pyspark.sql import functions as F
 
     df = spark.createDataFrame([('{"a":1,"host":"h","@version":"1","b":{"c":[1,2]}}',), ("[1]",)], "t string")
-    got = [r[0] for r in df.select(ig.drop_relay_fields(ig.json_object(F.col("t")))).collect()]
+    got = [r[0] for r in df.select(ig.drop_relay_fields(F.col("t"))).collect()]
     assert json.loads(got[0]) == {"a": 1, "b": {"c": [1, 2]}} and got[1] is None

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tunereach.functions.counts import integer_text
 from tunereach.functions.instants import calendar_features, parse_instant, whole_seconds_between
-from tunereach.functions.jsontext import is_json_object, json_artist
+from tunereach.functions.jsontext import json_artist, numbers_as_text, parse_object
 from tunereach.schemas import EVENT_SCHEMA
 
 POSITION = ["kafka_partition", "kafka_offset"]
@@ -49,10 +49,11 @@ def parse_messages(topic: DataFrame) -> DataFrame:
     raw = F.col("value").cast("string")
     valid_utf8 = F.coalesce(F.is_valid_utf8(raw), F.lit(False))
     return (topic
-            .withColumn("is_object", valid_utf8 & F.coalesce(is_json_object(raw), F.lit(False)))
             .withColumn("value_hash", F.struct(F.xxhash64("value").alias("h"),
                                                F.coalesce(F.length("value"), F.lit(-1)).alias("n")))
-            .withColumn("e", F.when(F.col("is_object"), F.from_json(raw, EVENT_SCHEMA))))
+            .select("*", F.inline(F.array(F.struct(F.when(valid_utf8, parse_object(
+                numbers_as_text(raw), EVENT_SCHEMA.simpleString())).alias("e")))))
+            .withColumn("is_object", F.col("e").isNotNull()))
 
 
 def decode_messages(topic: DataFrame) -> DataFrame:

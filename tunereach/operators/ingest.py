@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tunereach.functions.counts import integer_text
 from tunereach.functions.durations import duration_seconds, is_short
 from tunereach.functions.instants import format_instant, parse_instant, utc_date, whole_seconds_between
-from tunereach.functions.jsontext import is_json_object, with_parsed
+from tunereach.functions.jsontext import parse_object, with_parsed, without_keys
 from tunereach.operators.events import latest_by
 from tunereach.schemas import (
     DETAIL_PAYLOAD_SCHEMA, RECOGNITION_PAYLOAD_SCHEMA, RELAY_FIELDS, SEARCH_PAYLOAD_SCHEMA,
@@ -31,7 +31,7 @@ STATS_SCHEMA = T.StructType([
 
 def _body(payload: str, schema: T.StructType) -> Column:
     """Parsed body when the payload is a JSON object, else null."""
-    return F.when(is_json_object(F.col(payload)), F.from_json(F.col(payload), schema))
+    return parse_object(payload, schema.simpleString())
 
 
 def _first_item(body: Column) -> Column:
@@ -235,8 +235,7 @@ def counter_history(observations: DataFrame) -> DataFrame:
 
 def _calls(answers: DataFrame, kind: str) -> DataFrame:
     """One row per API call; a call stored twice counts once, compared by a digest of its answer."""
-    body = F.from_json("payload", "items array<string>")
-    answered = F.coalesce(is_json_object("payload") & body["items"].isNotNull(), F.lit(False))
+    answered = parse_object("payload", "struct<items: array<string>>")["items"].isNotNull()
     keys = [c for c in answers.columns if c not in ("payload", "stored_at")]
     return (answers.select(*keys, F.sha2("payload", 256).alias("digest"), (~answered).alias("failed")).distinct()
             .select(utc_date("observed_at").alias("day"), F.lit(kind).alias("kind"), "failed"))
@@ -312,8 +311,8 @@ def shorts_share_by_channel(uploads: DataFrame, durations: DataFrame) -> DataFra
 
 def recognition_outcomes_per_call(recognitions: DataFrame) -> DataFrame:
     """Each recognition call's outcome: matched, no_match or error, with the track when matched."""
-    valid = is_json_object(F.col("payload"))
-    body = F.from_json(F.col("payload"), RECOGNITION_PAYLOAD_SCHEMA)
+    body = _body("payload", RECOGNITION_PAYLOAD_SCHEMA)
+    valid = body.isNotNull()
     result_obj = F.when(valid, F.json_object_keys(F.get_json_object("payload", "$.result")))
     matched = valid & (body["status"] == "success") & F.coalesce(F.size(result_obj) > 0, F.lit(False))
     status = (F.when(matched, F.lit("matched"))
@@ -420,12 +419,6 @@ def assemble_events(enriched: DataFrame) -> DataFrame:
     return enriched.select("video_id", event.alias("event"))
 
 
-def json_object(text: Column) -> Column:
-    """The text as a map from key to JSON value when it is a JSON object, else null."""
-    return F.try_parse_json(text).try_cast("map<string, variant>")
-
-
-def drop_relay_fields(event: Column) -> Column:
-    """JSON text of an event object without the bookkeeping keys a log relay adds; null if not an object."""
-    kept = F.map_filter(event, lambda k, v: ~k.isin(RELAY_FIELDS))
-    return F.to_json(kept)
+def drop_relay_fields(text: Column) -> Column:
+    """JSON text of an event without the bookkeeping keys a log relay adds; null if it is not a JSON object."""
+    return without_keys(text, RELAY_FIELDS)
