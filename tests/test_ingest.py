@@ -22,7 +22,7 @@ def test_new_uploads_emit_changes_only(spark):
             ("c", _t(4), _search("B")), ("c", _t(4, 1), _search("old", "2026-02-01T00:00:00Z")),
             ("c", _t(6), _search("A")), ("c", _t(6), _search("A")), ("d", _t(5), '{"items": []}')]
     searches = spark.createDataFrame(rows, "channel_id string, observed_at timestamp, payload string")
-    got = [(r["observed_at"], r["video_id"]) for r in ig.new_uploads(searches, START).orderBy("observed_at").collect()]
+    got = [(r["observed_at"], r["video_id"]) for r in ig.new_uploads(ig.counted_polls(searches, START)).orderBy("observed_at").collect()]
     assert got == [(_t(2), "A"), (_t(4), "B"), (_t(6), "A")]
 
 

@@ -257,18 +257,23 @@ def api_quota_daily(searches: DataFrame, details: DataFrame, channels: list[Data
             .withColumn("units", units).withColumn("over_quota", F.col("units") > quota))
 
 
-def new_uploads(searches: DataFrame, start: str) -> DataFrame:
+def counted_polls(searches: DataFrame, start: str) -> DataFrame:
+    """Polls whose newest video was published after ``start``; the others change nothing."""
+    return poll_heads(searches).filter(F.col("published_at") > F.lit(start).try_cast("timestamp"))
+
+
+def new_uploads(counted: DataFrame, last: DataFrame | None = None) -> DataFrame:
     """Emit a channel's newest video whenever it differs from the previous counted poll's.
 
-    Polls whose newest video was published at or before ``start`` (or at an
-    unreadable time) are skipped and leave the state alone. So ``A,A,B,A``
-    gives ``A,B,A``.
+    So ``A,A,B,A`` gives ``A,B,A``. ``last`` has the ``video_id`` of each
+    channel's last poll before these, if there was any.
     """
-    counted = (poll_heads(searches).filter(F.col("published_at") > F.lit(start).try_cast("timestamp"))
-               .withColumn("day", utc_date("observed_at")))
-    last = F.col("previous.video_id")
-    return (with_previous(counted, ["observed_at", "payload"], F.struct("video_id"))
-            .filter(last.isNull() | (last != F.col("video_id")))
+    rows = with_previous(counted.withColumn("day", utc_date("observed_at")), ["observed_at", "payload"], F.struct("video_id"))
+    before = F.col("previous.video_id")
+    if last is not None:
+        rows = rows.join(last.select("channel_id", F.col("video_id").alias("_last")), "channel_id", "left")
+        before = F.when(F.col("previous").isNull(), F.col("_last")).otherwise(before)
+    return (rows.filter(before.isNull() | (before != F.col("video_id")))
             .select("channel_id", "observed_at", "video_id", "published_at"))
 
 

@@ -62,6 +62,20 @@ def category_counts(classified: DataFrame) -> DataFrame:
             .select("music_track", F.coalesce("videos", F.lit(0)).cast("long").alias("videos")))
 
 
+def category_changes(latest: DataFrame, known: DataFrame | None) -> DataFrame:
+    """By how many videos each category grows when ``latest`` winners replace the ``known`` ones of their videos."""
+    order = F.struct(*DELIVERY_ORDER)
+    gained = latest.select("video_id", order.alias("order"), "music_track")
+    if known is None:
+        changes = gained.select("music_track", F.lit(1).alias("change"))
+    else:
+        before = known.select("video_id", order.alias("old_order"), F.col("music_track").alias("old"))
+        won = gained.join(before, "video_id", "left").filter("old_order is null or order > old_order")
+        changes = won.select("music_track", F.lit(1).alias("change")).unionByName(
+            won.filter("old is not null").select(F.col("old").alias("music_track"), F.lit(-1).alias("change")))
+    return changes.groupBy("music_track").agg(F.sum("change").alias("change"))
+
+
 def title_spellings(classified: DataFrame) -> DataFrame:
     """NFC titles that arrive in several raw spellings, with how many are not already NFC."""
     rows = classified.filter(F.col("title_nfc").isNotNull())

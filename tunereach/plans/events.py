@@ -9,6 +9,7 @@ from tunereach.operators import events as ev
 from tunereach.operators import music as mu
 from tunereach.plans.charts import prepared_chart
 from tunereach.plans.settings import LATE_AFTER_SECONDS
+from tunereach.session import scratch_path
 from tunereach.sources.tables import TOPIC, read_table
 
 
@@ -40,9 +41,21 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
     return ev.decode_messages(topic(spark, root))
 
 
+def write_clean_events(spark: SparkSession, root: str, out: str, rejects: str) -> None:
+    """Decode the topic once; write clean events to ``out`` and unusable records, with the reason, to ``rejects``."""
+    decoded = decoded_topic(spark, root).persist()
+    try:
+        ev.clean_events(decoded).write.parquet(out)
+        ev.message_rejects(decoded).write.parquet(rejects)
+    finally:
+        decoded.unpersist()
+
+
 def clean_events(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, flat upload events with calendar fields; unusable records are left out."""
-    return clean_topic(spark, root)
+    """Typed, flat upload events with calendar fields, written as a table beside one of unusable records."""
+    out = scratch_path(spark, "clean-events")
+    write_clean_events(spark, root, out, scratch_path(spark, "clean-rejects"))
+    return spark.read.parquet(out)
 
 
 def message_rejects(spark: SparkSession, root: str) -> DataFrame:

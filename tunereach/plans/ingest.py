@@ -41,7 +41,7 @@ def detection_latency(spark: SparkSession, root: str) -> DataFrame:
 
 def new_uploads(spark: SparkSession, root: str) -> DataFrame:
     """A channel's newest video each time it changes between polls after monitoring began."""
-    return ig.new_uploads(read_table(spark, root, SEARCHES), MONITOR_START)
+    return ig.new_uploads(ig.counted_polls(read_table(spark, root, SEARCHES), MONITOR_START))
 
 
 def video_durations(spark: SparkSession, root: str) -> DataFrame:
