@@ -25,8 +25,8 @@ def json_artist(column: Column | str) -> Column:
     return F.get_json_object(c, "$.music_track.artist")
 
 
-#: Numbers that a parser would write differently: with a fraction or an exponent, or minus zero.
-_ALTERED = r"[:\[,]\s*(-0|-?\d+[.eE])"
+#: A member whose number a parser would write differently: with a fraction or an exponent, or minus zero.
+_ALTERED = r'"\s*:\s*(-0|-?\d+[.eE])'
 #: From the end of the last number on, whole strings and other characters, then a number.
 _NUMBER = r'\G((?:[^"\d-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
@@ -46,7 +46,8 @@ def parse_object(column: Column | str, schema: str) -> Column:
     c = F.col(column) if isinstance(column, str) else column
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{schema}>", strict)
-    return F.when(F.size(found) == 1, found[0])
+    # a filter over the one result reads it twice without parsing twice
+    return F.get(F.get(F.filter(F.array(found), lambda a: F.size(a) == 1), 0), 0)
 
 
 def is_json_object(column: Column | str) -> Column:
