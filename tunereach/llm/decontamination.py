@@ -6,16 +6,18 @@ shingle hashes: a document that holds a share ``c`` of the item's shingles
 holds each of them with probability ``c``. Items are partitioned by size, and
 each size class gets as many minima as it needs: in small classes one more than
 an item may lack, which can't miss; in larger ones so many that a miss has a
-probability below 1e-9. Documents stream past the sketches once for each block
-of items, and blocks have a fixed size, so memory does not grow with either
-table and documents are never shuffled.
+probability below 1e-9.
+
+Documents are read once. Of each, only the hashes that some item may hold go on,
+told by a bit map of fixed size, which is all that every task receives. They meet
+the items' minima in a join, and the pairs so found are confirmed on the item's
+whole shingle set. Items stay a table throughout, however many there are.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunereach.llm import textarrays
+from tunereach.session import shared_dir
 
-BLOCK = 1_000_000  # shingles of benchmark items held by a task at once
 MISS = 1e-9
+BITS = 26  # leading bits of a hash that the map looks at: 8 MB
+FEW = 1_000_000  # rows of ids or hashes that are sent to every task; more are joined by a shuffle
 
 
 def sketch_depth(size: int, percent: int) -> int:
@@ -50,70 +54,30 @@ def _item_sets(shingle: int):
     return run
 
 
-def _search(items: list, shingle: int, percent: int):
-    """A function from a column of texts to (row, item, shingles shared, shingles of the item), for runs of texts."""
-    ids = [i[0] for i in items]
-    sets = [np.array(i[1], np.int64).view(np.uint64) for i in items]  # sorted, so the first are the minima
-    depth = [min(sketch_depth(len(s), percent), len(s)) for s in sets]
-    probes = np.concatenate([s[:d] for s, d in zip(sets, depth, strict=True)])
-    owner = np.repeat(np.arange(len(sets)), depth)
-    order = np.argsort(probes, kind="stable")
-    probes, owner = probes[order], owner[order]
-    shift = np.uint64(64 - 20)
-    maybe = np.zeros(1 << 20, bool)
-    maybe[probes >> shift] = True
-
-    def run(texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        for first, data, offsets in textarrays.chunks(texts):
-            found, bounds = textarrays.shingles(data, offsets, shingle)
-            at = np.flatnonzero(maybe[found >> shift])
-            lo, hi = np.searchsorted(probes, found[at], "left"), np.searchsorted(probes, found[at], "right")
-            hits = hi > lo
-            at, lo, n = at[hits], lo[hits], (hi - lo)[hits]
-            row = np.repeat(np.searchsorted(bounds, at, "right") - 1, n)
-            item = owner[np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())]
-            pairs = np.unique(row * len(sets) + item)
-            held, own = -1, None
-            for r, i in zip((pairs // len(sets)).tolist(), (pairs % len(sets)).tolist(), strict=True):
-                if r != held:
-                    held, own = r, np.unique(found[bounds[r] : bounds[r + 1]])
-                spot = np.minimum(np.searchsorted(own, sets[i]), len(own) - 1)
-                shared = int((own[spot] == sets[i]).sum())
-                if 100 * shared >= percent * len(sets[i]):
-                    yield first + r, ids[i], shared, len(sets[i])
-
-    return run
-
+def _possible(marks: np.ndarray, shingle: int):
+    """Documents with at least one hash that the bit map knows, and all such hashes."""
 
-def _report(search):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if found := list(search(batch.column(1))):
-                rows, *rest = (pa.array(c, pa.int64()) for c in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), *rest],
-                                                 ["doc_id", "item_id", "n_shared", "n_shingles"])
-
-    return run
-
-
-def _clean(search, text: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            clean = np.ones(batch.num_rows, bool)
-            clean[[row for row, *_ in search(batch.column(text))]] = False
-            yield batch.filter(pa.array(clean))
+            for first, data, offsets in textarrays.chunks(batch.column(1)):
+                found, bounds = textarrays.shingles(data, offsets, shingle)
+                place = found >> np.uint64(64 - BITS)
+                known = (marks[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+                counts = np.concatenate(([0], np.cumsum(known)))[bounds]
+                held, bounds = textarrays.distinct(found[known], counts)
+                row = np.flatnonzero(np.diff(bounds))
+                if len(row):
+                    ends = np.concatenate((bounds[row], bounds[-1:])).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).take(pa.array(first + row)), pa.ListArray.from_arrays(pa.array(ends), pa.array(held.view(np.int64)))],
+                        ["doc_id", "held"])
 
     return run
 
 
-def _searches(items: DataFrame, shingle: int, percent: int) -> Iterator:
-    """A search for each block of items; the next block is fetched when the last one's search is planned."""
-    sets = items.select("item_id", "text").mapInArrow(_item_sets(shingle), "item_id long, n long, shingles array<long>")
-    blocks = -(-(sets.agg(F.sum("n")).first()[0] or 0) // BLOCK)
-    for k in range(blocks):
-        own = F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k
-        if held := sets.filter(own).select("item_id", "shingles").collect():
-            yield _search([tuple(r) for r in held], shingle, percent)
+def _sent(rows: DataFrame) -> DataFrame:
+    """Written rows, marked to be sent to every task if they are few."""
+    return F.broadcast(rows) if rows.count() <= FEW else rows
 
 
 def contained_items(documents: DataFrame, items: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -126,14 +90,32 @@ def contained_items(documents: DataFrame, items: DataFrame, shingle: int = 5, pe
     repeat an ``item_id`` or ``doc_id`` are searched one by one, so their pairs
     repeat. Empty tables give no rows.
     """
-    texts, schema = documents.select("doc_id", "text"), "doc_id long, item_id long, n_shared long, n_shingles long"
-    parts = [texts.mapInArrow(_report(search), schema) for search in _searches(items, shingle, percent)]
-    return reduce(DataFrame.unionAll, parts) if parts else documents.sparkSession.createDataFrame([], schema)
+    shared_dir(documents.sparkSession)
+    sets = (items.select("item_id", "text").mapInArrow(_item_sets(shingle), "item_id long, n long, shingles array<long>")
+            .withColumn("item", F.monotonically_increasing_id()).checkpoint())
+    place = F.shiftrightunsigned(F.col("hash"), 64 - BITS)
+    words = (sets.select(F.explode("shingles").alias("hash")).groupBy(F.shiftright(place, 6).alias("word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - BITS}) & 63 as int))")).alias("bits")))
+    marks = np.zeros(1 << (BITS - 6), np.int64)
+    for batch in words.toArrow().to_batches():  # never more rows than the map has words
+        marks[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
+
+    possible = (documents.select("doc_id", "text").mapInArrow(_possible(marks.view(np.uint64), shingle), "doc_id long, held array<long>")
+                .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    sizes = sorted({r["n"] for r in sets.select("n").distinct().collect()})  # at most as many as an item has shingles
+    depth = F.element_at(F.create_map(*[F.lit(v) for n in sizes for v in (n, min(sketch_depth(n, percent), n))]), F.col("n")) \
+        if sizes else F.lit(0)
+    minima = sets.select("item", F.explode(F.slice("shingles", 1, depth)).alias("hash")).checkpoint()
+    pairs = possible.select("row", F.explode("held").alias("hash")).join(_sent(minima), "hash").select("row", "item").distinct().checkpoint()
+    shared = F.size(F.array_intersect("held", "shingles")).cast("long")
+    found = pairs.join(possible, "row").join(_sent(sets), "item").select("doc_id", "item_id", shared.alias("n_shared"), F.col("n").alias("n_shingles"))
+    return found.filter(F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, all columns, without those that hold a benchmark item (see ``contained_items``)."""
-    text = documents.columns.index("text")
-    for search in _searches(items, shingle, percent):
-        documents = documents.mapInArrow(_clean(search, text), documents.schema)
-    return documents
+    """The documents, all columns, without those that hold a benchmark item (see ``contained_items``).
+
+    Of a repeated ``doc_id``, null included, all rows go if one of them holds an item.
+    """
+    found = contained_items(documents, items, shingle, percent).select(F.col("doc_id").alias("_found")).distinct().checkpoint()
+    return documents.join(_sent(found), documents["doc_id"].eqNullSafe(found["_found"]), "left_anti")
