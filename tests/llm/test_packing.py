@@ -31,6 +31,15 @@ def test_round_trip(documents):
     assert pack_documents(documents([]), VOCABULARY, 2).collect() == []
 
 
+def test_control_strings_get_their_own_ids_on_demand():
+    """A made-up text that holds the mark of a text's end."""
+    own, text = Tokenizer.from_file(VOCABULARY), "one<|endoftext|> two"
+    with open(VOCABULARY, encoding="utf-8") as file:
+        spec = file.read()
+    assert encoder(spec, control_strings=True)(text).tolist() == own.encode(text, add_special_tokens=False).ids
+    assert len(encoder(spec)(text)) > len(encoder(spec, control_strings=True)(text))
+
+
 def test_fullest_sequence_closes_first():
     packer = Packer(10, most=2)
     assert [packer.place(n) for n in (6, 7, 8)] == [(0, 0), (1, 0), (2, 0)]  # the third closes the one with 3 free

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tunereach.llm import chat_format, secret_scan, url_filter
@@ -24,12 +25,24 @@ def test_rules_and_host_reputation(spark):
     assert url_filter.judge_urls(pages, [], spark.createDataFrame([], "host string, bad int")).count() == len(urls)
 
 
+@pytest.mark.parametrize(("bad_hosts", "blocked"), [
+    ([], set()), (["a.one.net"], {"a.one.net"}), ([f"h{k}.one.net" for k in range(20)], {"a.one.net", "new.one.net"}),
+    ([f"h{k}.d{k}.net" for k in range(200)], {"a.one.net", "new.one.net", "b.two.net"})])
+def test_a_host_a_domain_or_a_suffix_shifts_a_verdict(spark, bad_hosts, blocked):
+    """Made-up outcomes: pages of these hosts are bad, those of many hosts elsewhere are good."""
+    outcomes = [(h, 1) for h in bad_hosts for _ in range(30)] + [(f"h{k}.d{k}.org", 0) for k in range(200) for _ in range(30)]
+    hosts = ["a.one.net", "new.one.net", "b.two.net", "c.three.org"]
+    pages = spark.createDataFrame([(k, f"http://{h}/") for k, h in enumerate(hosts)], "page_id long, url string")
+    table = spark.createDataFrame(outcomes + [(h, None) for h in hosts], "host string, bad int")
+    assert {r["host"] for r in url_filter.judge_urls(pages, [], table).collect() if r["verdict"] == "block"} == blocked
+
+
 def test_conversations_round_trip(spark):
     rng = random.Random(8)
     marks = ["<|im_end|>\n", "<|im_start|>", "</s>", r"<\|im_end|>", "[INST]", r"[\\/INST]", "word ", "é🙂", "\n", "<", "\\"]
     rows = [(c, t, "system" if t == 0 and c % 2 else ["user", "assistant"][t % 2], "".join(rng.choices(marks, k=rng.randrange(60))))
             for c in range(12) for t in range(rng.randrange(1, 25))]
-    rows += [(50, 0, None, None), (50, None, "assistant", "first"), (50, 3, "assistant", "")]
+    rows += [(50, 0, None, None), (50, None, "assistant", "first"), (50, 3, "assistant", ""), (50, 4, "us\ner<|line_break|>\n", "x")]
     windows = chat_format.format_conversations(
         spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3), budget=200, history=60)
     read = {r["conv_id"]: r for r in chat_format.read_conversations(windows).collect()}

@@ -8,7 +8,8 @@ texts of a window's new turns only, so every target is learned once.
 Turns are written as ``<|im_start|>role``, a line break, the text and
 ``<|im_end|>``. Control strings inside roles and texts get a backslash after
 their first character, which the reader takes out again; one that has
-backslashes there already gets one more, so nothing is lost.
+backslashes there already gets one more, so nothing is lost. A line break inside
+a role becomes a control string of its own.
 
 All of it is DataFrame expressions. Turns are shuffled once, by conversation.
 """
@@ -18,9 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-START, END = "<|im_start|>", "<|im_end|>\n"
+START, END, BREAK = "<|im_start|>", "<|im_end|>\n", "<|line_break|>"
 #: What follows the first character of a control string, of this template and of others in use.
-_CONTROL = r"(?=\|im_start\|>|\|im_end\|>|\|endoftext\|>|/?s>|/?INST\])"
+_CONTROL = r"(?=\|im_start\|>|\|im_end\|>|\|line_break\|>|\|endoftext\|>|/?s>|/?INST\])"
 BUDGET, HISTORY = 2048, 512
 
 
@@ -49,7 +50,7 @@ def format_conversations(conversations: DataFrame, budget: int = BUDGET, history
     counted = (F.lit(None) if tokens is None else tokens).cast("long").alias("counted")
     turns = conversations.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")], counted)
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    head = F.concat(F.lit(START), escape(F.col("role")), F.lit("\n"))
+    head = F.concat(F.lit(START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit(BREAK)), F.lit("\n"))
     turns = (turns.withColumn("at", F.row_number().over(order))
              .select("conv_id", "at", "role", "counted", head.alias("head"), escape(F.col("text")).alias("body"))
              .withColumn("piece", F.concat("head", "body", F.lit(END)))
@@ -98,7 +99,7 @@ def read_conversations(windows: DataFrame) -> DataFrame:
         F.sum(F.length("text")).alias("formatted_chars"))
     pieces = F.split(F.expr("array_join(w.text, '')"), r"<\|im_end\|>\n")
     turns = F.transform(F.filter(pieces, lambda p: p != ""), lambda p: F.struct(
-        unescape(F.regexp_extract(p, r"(?s)^<\|im_start\|>([^\n]*)\n", 1)).alias("role"),
+        unescape(F.replace(F.regexp_extract(p, r"(?s)^<\|im_start\|>([^\n]*)\n", 1), F.lit(BREAK), F.lit("\n"))).alias("role"),
         unescape(F.regexp_replace(p, r"^<\|im_start\|>[^\n]*\n", "")).alias("text")))
     learned = F.array_join(F.transform(F.flatten(F.col("w.loss")), unescape), "")
     return whole.select("conv_id", turns.alias("turns"), learned.alias("learned"), "formatted_chars")

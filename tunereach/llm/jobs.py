@@ -60,9 +60,10 @@ def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Sequences of 1024 tokens in the vocabulary ``byte_bpe_50k.json`` of a folder, documents ending in id 2.
 
     Without ``tokenizer_dir``, the environment variable TOKENIZER_DIR names the folder.
+    Control strings inside texts get their own ids, as the tokenizer gives them.
     """
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(documents, file, end_id=2)
+    return packing.pack_documents(documents, file, end_id=2, control_strings=True)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -82,13 +83,16 @@ URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.exa
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Whether to keep each crawled page by its url: by rule, else by how often its host serves junk.
+    """Whether to keep each crawled page by its url: by rule, else by how often its host serves bad documents.
 
-    A page counts as junk when at least twenty of its words end in runs of symbols.
+    A page's url ends in the number of the document that it holds. It counts as
+    bad when the document is labelled toxic or of low quality.
     """
-    pages = read_table(spark, root, "pages")
-    junk = (F.regexp_count("html", F.lit(r"[#$%&*]{3}")) >= 20).cast("int")
-    outcomes = pages.select(url_filter.url_host(F.col("url")).alias("host"), junk.alias("bad"))
+    pages, labels = read_table(spark, root, "pages"), read_table(spark, root, "labels")
+    number = F.regexp_extract(url_filter.url_path(F.col("url")), r"^/[^/]*/(\d+)", 1).try_cast("long")
+    bad = ((F.coalesce("toxic", F.lit(0)) == 1) | (F.coalesce("quality", F.lit(1)) == 0)).cast("int")
+    held = pages.select(url_filter.url_host(F.col("url")).alias("host"), number.alias("doc_id"))
+    outcomes = held.join(labels.select("doc_id", bad.alias("bad")), "doc_id", "left")
     return url_filter.judge_urls(pages, URL_RULES, outcomes)
 
 

@@ -33,8 +33,10 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
-    """A function from text to token ids for the JSON text of a tokenizer; control strings in a text are plain text.
+def encoder(tokenizer: str, control_strings: bool = False) -> Callable[[str], np.ndarray]:
+    """A function from text to token ids for the JSON text of a tokenizer.
+
+    Control strings in a text are plain text or, with ``control_strings``, get their own ids.
 
     A byte-level vocabulary whose ids follow the order of its merges gives the
     same ids in tiktoken, at several times the speed; any other is run as it is.
@@ -42,7 +44,7 @@ def encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
     spec = json.loads(tokenizer)
     model, split = spec["model"], spec.get("pre_tokenizer") or {}
     own = Tokenizer.from_str(tokenizer)
-    own.encode_special_tokens = True
+    own.encode_special_tokens = not control_strings
     added = {t["content"] for t in spec.get("added_tokens", [])}
     merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model.get("merges", [])]
     order = [model["vocab"].get(m, -1) for m in merged]
@@ -54,7 +56,13 @@ def encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
     letters = _byte_letters()
     ranks = {bytes(letters[c] for c in token): k for token, k in model["vocab"].items() if token not in added}
     fast = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(fast.encode_ordinary(text), np.uint32)
+
+    def encode(text: str) -> np.ndarray:
+        if control_strings and any(t in text for t in added):
+            return np.array(own.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(fast.encode_ordinary(text), np.uint32)
+
+    return encode
 
 
 class Packer:
@@ -91,11 +99,11 @@ class Packer:
         return sequence, self.length - room
 
 
-def _pack(tokenizer: str, end_id: int, length: int, most: int):
+def _pack(tokenizer: str, end_id: int, length: int, most: int, control_strings: bool):
     names = ["doc_id", "piece", "start", "length", "tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer, control_strings)
         packer = Packer(length, most, TaskContext.get().partitionId() << 40)
 
         def placed(rows: list[tuple]) -> pa.RecordBatch:
@@ -126,18 +134,21 @@ def _pack(tokenizer: str, end_id: int, length: int, most: int):
     return run
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, length: int = 1024, most: int = OPEN) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, length: int = 1024, most: int = OPEN,
+                   control_strings: bool = False) -> DataFrame:
     """A row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``tokens``, ``sequence_id``, ``offset``.
 
     A document is its tokens and ``end_id``. Only documents longer than
     ``length`` are cut: into pieces of that length, the first maybe shorter.
     ``tokens`` are little-endian unsigned 32-bit ids; a sequence is its pieces
     in the order of ``offset``, without gaps. A null text counts as empty: one
-    piece with ``end_id`` alone. The tokenizer's file is read once, where the
+    piece with ``end_id`` alone. Repeated rows are packed each. A control string of
+    the tokenizer inside a text is plain text, so that no text can end a document
+    early; with ``control_strings`` it gets its own id. The tokenizer's file is read once, where the
     job is started, and its text sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
     return documents.select("doc_id", "text").mapInArrow(
-        _pack(tokenizer, end_id, length, most),
+        _pack(tokenizer, end_id, length, most, control_strings),
         "doc_id long, piece int, start long, length long, tokens binary, sequence_id long, offset long")

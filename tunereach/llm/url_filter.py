@@ -5,7 +5,8 @@ host with few pages says little about itself, so its rate is shrunk towards
 that of its registered domain, which is shrunk towards that of its suffix, and
 that towards the rate of all pages. How strongly follows from the data: the more
 the groups of a level differ beyond chance, the less they are shrunk. A host is
-blocked when even the lower bound of its rate lies above the limit.
+blocked when even the lower bound of its rate lies above the limit. A host
+without labelled pages is judged by what its domain or suffix lets expect.
 
 All of it is DataFrame expressions. Pages are counted per host before the
 shuffle, and only blocked hosts are joined back.
@@ -65,33 +66,36 @@ def with_levels(hosts: DataFrame) -> DataFrame:
 def _strength() -> Column:
     """Pseudo-pages that a group's prior ``rate`` is worth, from how far the groups' own rates spread around it.
 
-    Groups that differ by chance alone spread by 1 each, in units of the binomial variance.
+    Groups that differ by chance alone spread by their binomial variance.
     """
     rate, pages = F.col("rate"), F.col("pages")
-    spread = F.sum(pages * F.pow(F.col("bad") / pages - rate, 2) / F.greatest(rate * (1 - rate), F.lit(1e-9)))
-    extra = (spread - F.count("*")) / F.greatest(F.sum(pages) - F.count("*"), F.lit(1))
+    variance = rate * (1 - rate)
+    spread = F.sum(pages * F.pow(F.col("bad") / pages - rate, 2))
+    extra = (spread - F.sum(variance)) / F.greatest(F.sum((pages - 1) * variance), F.lit(1e-9))
     return F.least(F.greatest(1 / F.greatest(extra, F.lit(1e-6)) - 1, F.lit(2.0)), F.lit(1000.0))
 
 
 def host_reputation(outcomes: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
     """Per host: ``pages``, ``bad`` pages, shrunk ``rate`` and its ``lower`` bound, ``deviations`` below.
 
-    ``outcomes`` has ``host`` and ``bad`` (0 or 1); rows with a null in either
-    or an empty host teach nothing.
+    ``outcomes`` has ``host`` and ``bad`` (0 or 1). A row with a null ``bad``
+    teaches nothing, but its host is judged too; null and empty hosts are not.
     """
-    counted = with_levels(outcomes.filter("host != '' and bad is not null").groupBy("host").agg(
-        F.count("*").alias("pages"), F.sum("bad").alias("bad")))
-    rates = counted.agg((F.sum("bad") / F.sum("pages")).alias("rate"))
-    above: list[str] = []
-    for level in ("suffix", "domain", "host"):
-        groups = counted.groupBy(level, *above).agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
-        groups = groups.join(rates, above[:1]) if above else groups.crossJoin(F.broadcast(rates))
-        strength = groups.agg(_strength().alias("strength"))  # one row
+    counted = with_levels(outcomes.filter("host != ''").groupBy("host").agg(
+        F.count("bad").alias("pages"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")))
+    # each domain counts its hosts' own rates and each suffix its domains', so that one busy host can't speak for them
+    own = [F.count_if(F.col("pages") > 0).alias("pages"), F.coalesce(F.sum(F.try_divide("bad", "pages")), F.lit(0.0)).alias("bad")]
+    domains = counted.groupBy("domain", "suffix").agg(*own)
+    suffixes = domains.groupBy("suffix").agg(*own)
+    rates = suffixes.agg(F.coalesce(F.try_divide(F.sum("bad"), F.sum("pages")), F.lit(0.0)).alias("rate"))
+    for level, above, groups in (("suffix", None, suffixes), ("domain", "suffix", domains), ("host", "domain", counted)):
+        groups = groups.join(rates, above) if above else groups.crossJoin(F.broadcast(rates))
+        strength = groups.filter("pages > 0").agg(F.coalesce(_strength(), F.lit(1000.0)).alias("strength"))  # one row
         groups = groups.crossJoin(F.broadcast(strength))
         weight = F.col("pages") + F.col("strength")
         shrunk = (F.col("bad") + F.col("strength") * F.col("rate")) / weight
         groups = groups.select(level, "pages", "bad", shrunk.alias("rate"), weight.alias("weight"))
-        rates, above = groups.select(level, "rate"), [level, *above]
+        rates = groups.select(level, "rate")
     lower = F.col("rate") - deviations * F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("weight") + 1))
     return groups.select("host", "pages", "bad", "rate", lower.alias("lower"))
 
@@ -100,7 +104,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], outcomes: DataFra
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) for every page.
 
     The longest fitting rule decides. Without one, a page is blocked when its
-    host's lower bound exceeds ``limit``. A null url or one without ``://`` has
+    host's lower bound exceeds ``limit``; see ``host_reputation`` for ``outcomes``. A null url or one without ``://`` has
     an empty host and path, and is allowed. ``rules`` is a short list.
     """
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
