@@ -46,3 +46,22 @@ def test_an_overlong_vector_leaves_the_others_in(spark):
     rows = [(0, [1.0, 0.0], "x"), (1, [0.5, 0.0], "x"), (2, [1.0, 0.0, 9.0], "x")]
     found = nv.nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.lit(True)).collect()
     assert sorted((r["query_id"], r["vec_id"], r["score"]) for r in found) == [(0, 1, 0.5), (1, 0, 0.5)]
+
+
+def test_null_and_repeated_ids(spark):
+    rows = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (20, [2.0, 0.0]), (None, [9.0, 9.0]), (3, [5.0, 1.0]), (3, [4.0, 1.0]), (4, [1.0, 1.0])]
+    found = nv.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0)
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [(20, 1, 3, 4.0), (20, 2, 4, 1.0)]
+
+
+def test_few_leaves_are_visited_where_vectors_cluster():
+    """Made-up vectors around 40 centres: a query's 20 nearest lie around its own."""
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 64))
+    vectors = np.repeat(centres, 100, axis=0) + 0.05 * rng.normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tree = nv.Tree(nv._project(vectors, 1.0, False), 64)
+    queries = vectors[::50]
+    bound = np.sort(queries @ vectors.T, axis=1)[:, -21]
+    near = tree.distances(nv._project(queries, 1.0, True)) <= nv.chi_square_quantile(nv.SURE, nv.PLANES) * (2 - 2 * bound)[:, None]
+    assert near.any(axis=1).all() and near.mean() < 0.3

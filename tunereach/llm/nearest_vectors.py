@@ -211,7 +211,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20) -> Dat
     the original vectors in double precision, ties go to the smaller
     ``vec_id``, and fewer candidates give fewer rows. Vectors that are null,
     zero, of another length than most (of equally common lengths the smallest
-    counts), or hold null, infinite or not-a-number components take no part.
+    counts), or hold null, infinite or not-a-number components take no part, nor
+    do those without ``vec_id``. Of several with one ``vec_id``, the first by its
+    components counts.
     Every vector is indexed; only the tree's splits come from a sample of about
     ``SAMPLE_ROWS`` projections.
     """
@@ -219,7 +221,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20) -> Dat
     shared_dir(spark)
     schema = "query_id long, vec_id long, score double"
     sound = vectors.select("vec_id", "embedding").filter(
-        "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) "
+        "vec_id is not null and embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) "
         "and exists(embedding, x -> x != 0)")
     length = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     usual = sound.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -227,7 +229,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20) -> Dat
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size = usual["size"]
     sound = sound.filter(F.size("embedding") == size)
-    total, longest = sound.agg(F.count("*"), F.sqrt(F.max(length))).first()
+    total, different, longest = sound.agg(F.count("*"), F.countDistinct("vec_id"), F.sqrt(F.max(length))).first()
+    if different < total:
+        total, sound = different, sound.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     part = int(min(1.0, SAMPLE_ROWS / total) * (1 << 30))
     sample = sound.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < part).select("embedding").toArrow()
     points = np.array(sample.column(0).to_pylist(), np.float64).reshape(len(sample), size)
