@@ -56,14 +56,17 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
                             f"{spans.format('secrets')} as spans")
 
 
+def vocabulary(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary file ``byte_bpe_50k.json`` of a folder; without one, the environment variable TOKENIZER_DIR names it."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Sequences of 1024 tokens in the vocabulary ``byte_bpe_50k.json`` of a folder, documents ending in id 2.
+    """Sequences of 1024 tokens in the vocabulary of ``vocabulary``, documents ending in id 2.
 
-    Without ``tokenizer_dir``, the environment variable TOKENIZER_DIR names the folder.
     Control strings inside texts get their own ids, as the tokenizer gives them.
     """
-    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(documents, file, end_id=2, control_strings=True)
+    return packing.pack_documents(documents, vocabulary(tokenizer_dir), end_id=2, control_strings=True)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -152,3 +152,23 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, lengt
     return documents.select("doc_id", "text").mapInArrow(
         _pack(tokenizer, end_id, length, most, control_strings),
         "doc_id long, piece int, start long, length long, tokens binary, sequence_id long, offset long")
+
+
+def count_tokens(texts: DataFrame, tokenizer_file: str) -> DataFrame:
+    """All columns but ``text``, with its ``characters`` and ``tokens``; a null text has none."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokenizer = file.read()
+    at = texts.columns.index("text")
+    kept = [(n, t) for n, t in texts.dtypes if n != "text"]
+    names = [*[n for n, _ in kept], "characters", "tokens"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer)
+        for batch in batches:
+            found = [(len(t), len(encode(t))) for t in (t.as_py() or "" for t in batch.column(at))]
+            counts = [pa.array([f[k] for f in found], pa.int64()) for k in range(2)]
+            columns = [c for k, c in enumerate(batch.columns) if k != at]
+            yield pa.RecordBatch.from_arrays([*columns, *counts], names)
+
+    schema = ", ".join(f"`{n}` {t}" for n, t in kept)
+    return texts.mapInArrow(run, f"{schema}, characters long, tokens long")
