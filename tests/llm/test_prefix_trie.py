@@ -51,7 +51,7 @@ def test_nodes_equal_all_prefixes(spark, monkeypatch, segment, longest):
 
 
 def test_repeated_rows_are_turns_and_nothing_gives_nothing(spark):
-    turns = spark.createDataFrame([(3, 1, "user", "x", None)] * 2, SCHEMA)
+    turns = spark.createDataFrame([(3, 1, "user", "x", None)] * 2 + [(None, 1, "user", "x", None)], SCHEMA)
     nodes, ends = prefix_trie.prefix_trie(turns)
     assert sorted((n["depth"], n["n_ends"]) for n in nodes.collect()) == [(0, 0), (1, 0), (2, 1)]
     assert [r["conv_id"] for r in ends.collect()] == [3]

@@ -80,7 +80,7 @@ def _segments(turns: DataFrame, turnless: DataFrame | None) -> DataFrame:
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     named = F.concat_ws(":", F.length(role).cast("string"), role, text)
     order = ["turn", "id"]
-    dealt = deal_by_range(turns.select("conv_id", "turn", F.unhex(F.md5(named.cast("binary"))).alias("id"),
+    dealt = deal_by_range(turns.filter("conv_id is not null").select("conv_id", "turn", F.unhex(F.md5(named.cast("binary"))).alias("id"),
                                        F.octet_length(text).cast("long").alias("bytes")), "conv_id", order)
     placed = add_running(dealt, "conv_id", order, sums={"at": F.lit(1).cast("long"), "total_bytes": F.col("bytes")})
     # a node's key is the exclusive or of a hash of each of its turns and their places, in two times 64 bits
@@ -92,7 +92,7 @@ def _segments(turns: DataFrame, turnless: DataFrame | None) -> DataFrame:
                      *[F.min_by(F.col(f"key_{k}").bitwiseXOR(F.col(f"mark_{k}")), "at").alias(f"above_{k}") for k in "ab"]))
     if turnless is not None:
         zero = F.lit(0).cast("long")
-        segments = segments.unionByName(turnless.select(
+        segments = segments.unionByName(turnless.filter("conv_id is not null").select(
             "conv_id", zero.alias("before"), F.array().cast(segments.schema["turns"].dataType).alias("turns"),
             zero.alias("above_a"), zero.alias("above_b")))
     return segments
@@ -105,7 +105,7 @@ def prefix_trie(turns: DataFrame, turnless: DataFrame | None = None) -> tuple[Da
     rows are taken by turn, null first, and equal turns in an order fixed by
     role and text. Null roles and texts count as empty, and a repeated row is
     one more turn. ``turnless`` names conversations without turns, which end at
-    the root. ``conv_id`` must not be null.
+    the root. Rows without ``conv_id`` are left out.
 
     Nodes: ``key_a``, ``key_b``; ``conv_id``, the smallest conversation that
     starts with the node's turns; ``depth``; ``parent_conv_id``; ``n_convs``,
