@@ -5,6 +5,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from tunereach.ml import features as fe
 from tunereach.ml import models as md
 from tunereach.ml import scoring as sc
 from tunereach.plans import events, scoring, training
@@ -72,3 +73,55 @@ def test_factor_shares_are_summed_gains(spark, fitted, scratch):
     gains = {r[0]: r[1] for r in splits.groupBy("split.featureIndex").agg(F.sum(F.col("gain") * F.col("rawCount"))).collect()}
     views = [r for r in rows if r[0] == "views"]
     assert [r[2] for r in sorted(views, key=lambda r: r[3])] == pytest.approx(sorted((g / sum(gains.values()) for g in gains.values()), reverse=True))
+
+
+def test_holdout_error_beats_the_mean(spark, small):
+    rows = training.model_holdout_error(spark, small).collect()
+    assert sorted(r["target"] for r in rows) == sorted(TARGETS)
+    total = training.training_features(spark, small).count()
+    assert all(r["train_rows"] + r["test_rows"] == total and r["test_rows"] > 0 for r in rows)
+    assert all(r["rmse"] < r["baseline_rmse"] for r in rows)
+
+
+def test_publishing_plan_ranks_every_choice(spark, fitted):
+    """Made-up channels; two of them have equally many subscribers."""
+    rows = [("a", 1000), ("b", 1000), ("c", 0), ("d", None)]
+    plan = sc.publishing_plan(spark.createDataFrame(rows, "channel_id string, total_subscribers long"), fitted, 2026, 6)
+    direct = md.predict(plan.select("channel_id", "rank", "total_subscribers", F.lit(2026).alias("year"), F.lit(6).alias("month"),
+                                    "day_of_week", "music_track"), fitted, rounded=True)
+    views = {(r["channel_id"], r["rank"]): r["predicted_views"] for r in direct.collect()}
+    found = plan.collect()
+    for channel in "abc":
+        ranked = sorted((r for r in found if r["channel_id"] == channel), key=lambda r: r["rank"])
+        assert [r["rank"] for r in ranked] == list(range(1, 22))
+        assert ranked == sorted(ranked, key=lambda r: (-r["predicted_views"], r["music_track"], r["day_of_week"]))
+        assert {(r["day_of_week"], r["music_track"]) for r in ranked} == {(d, m) for d in range(1, 8) for m in range(3)}
+        assert all(r["predicted_views"] == views[channel, r["rank"]] for r in ranked)
+    assert len(found) == 63
+
+
+def test_refresh_replaces_only_models_that_got_worse(spark, small, scratch):
+    """The views model in service is fitted on shifted labels, the likes model with more trees than its successor."""
+    rows = fe.training_rows(training.labelled(spark, small)).select(*fe.FEATURE_COLUMNS)
+    quick = {"maxIter": 2}
+    good = md.train_models(rows, ["likes"], maxIter=10)
+    bad = md.train_models(rows.withColumn("label_views", F.col("label_views") + 5), ["views"], **quick)
+    md.save_models({"views": bad["views"], "likes": good["likes"]}, scratch)
+    before = md.saved_models(scratch)
+    found = {r[0]: r[1:] for r in md.refresh_models(scratch, rows, rows, **quick)}
+    after = md.saved_models(scratch)
+    assert found["views"][2] and found["views"][1] < found["views"][0] and after["views"] != before["views"]
+    assert not found["likes"][2] and found["likes"][0] < found["likes"][1] and after["likes"] == before["likes"]
+    assert found["comments"][0] is None and found["comments"][2] and "comments" in after
+    nothing = md.refresh_models(scratch, rows.limit(0), rows.limit(0), **quick)
+    assert nothing == [(t, None, None, False) for t in TARGETS] and md.saved_models(scratch) == after
+
+
+def test_refresh_fits_on_videos_collected_before_the_latest(spark, small, scratch):
+    rows = fe.training_rows(training.labelled(spark, small))
+    found = training.refresh_models_at(spark, rows, scratch, maxIter=2).collect()
+    assert [r["target"] for r in found] == TARGETS and len({r[1:4] for r in found}) == 1
+    assert 0 < found[0]["current_rows"] < found[0]["candidate_rows"] and found[0]["test_rows"] > 0
+    assert all(r["promoted"] == (r["candidate_rmse"] < r["current_rmse"]) for r in found)
+    latest = {t: p.split("/")[-2][-1] for t, p in md.saved_models(scratch).items()}
+    assert latest == {r["target"]: "2" if r["promoted"] else "1" for r in found}

@@ -45,12 +45,13 @@ def training_rejects(videos: DataFrame) -> DataFrame:
 
 
 def training_rows(videos: DataFrame) -> DataFrame:
-    """Rows that can train, with features, labels, channel and the parsed publish time ``published_ts``."""
+    """Rows that can train, with features, labels, channel, collection time and the parsed publish time ``published_ts``."""
     ok = with_reject_reason(videos).filter(F.col("reason").isNull())
     feats = calendar_features(ok.withColumn("total_subscribers", F.col("channel_info.total_subscribers")),
                               "published_ts", with_time=False)
     labels = {f"label_{t}": log_count(c) for t, c in COUNT_COLUMNS.items()}
-    return feats.withColumns(labels).select(*FEATURE_COLUMNS, F.col("channel_info.channel_id").alias("channel_id"), "published_ts")
+    return feats.withColumns(labels).select(
+        *FEATURE_COLUMNS, F.col("channel_info.channel_id").alias("channel_id"), "collected_at", "published_ts")
 
 
 def training_features(videos: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from tunereach.schemas import FEATURES, TARGETS
 from tunereach.sources import versions
 
 MODEL_NAMES = {t: f"model_{t}" for t in TARGETS}
+SAVED = "saved_targets"  # written last, so a version that has it is complete
 
 # Settings of every model: 100 trees of depth 5, step 0.1, 32 bins, squared
 # loss, variance impurity, no subsampling, all features per split.
@@ -52,47 +53,46 @@ def train_models(features: DataFrame, targets: list[str] | None = None, **overri
         cached.unpersist()
 
 
-def _saved(spark, folder: str) -> bool:
-    return all(versions.committed(spark, f"{folder}/{name}/metadata") for name in MODEL_NAMES.values())
-
-
-def saved_models(folder: str) -> str | None:
-    """The folder holding the latest complete set of saved models below ``folder``, if any."""
+def saved_models(folder: str) -> dict[str, str]:
+    """Where the latest saved model of each target lies below ``folder``; a target never saved has no entry."""
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
-    if _saved(spark, folder.rstrip("/")):
-        return folder.rstrip("/")
-    for _, path in reversed(versions._numbers(spark, folder)):
-        if _saved(spark, path):
-            return path
-    return None
+    complete = [path for _, path in reversed(versions._numbers(spark, folder)) if versions.committed(spark, f"{path}/{SAVED}")]
+    found = {}
+    for path in [folder.rstrip("/"), *complete]:
+        for target, name in MODEL_NAMES.items():
+            if target not in found and versions.committed(spark, f"{path}/{name}/metadata"):
+                found[target] = f"{path}/{name}"
+    return found
 
 
 def save_models(models: dict[str, PipelineModel], folder: str, overwrite: bool = False) -> str:
-    """Save ``model_views``, ``model_likes`` and ``model_comments`` as a new version below ``folder``.
+    """Save each target's model, named as in ``MODEL_NAMES``, as a new version below ``folder``.
 
-    Refuses when models are already saved there unless ``overwrite`` is set;
-    replacing adds a newer version, which :func:`load_models` then reads.
-    Returns the folder the models were written to.
+    Refuses when one of these targets is already saved there unless ``overwrite``
+    is set; replacing adds a newer version, which :func:`load_models` then reads.
+    Saved models of other targets stay as they are. A save that was cut short
+    counts for nothing. Returns the folder the models were written to.
     """
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
-    if not overwrite and saved_models(folder) is not None:
+    if not overwrite and saved_models(folder).keys() & models.keys():
         raise FileExistsError(f"models are already saved below {folder}; pass overwrite=True to replace them")
     target = versions.next_version(spark, folder)
     for target_name, model in models.items():
         model.write().save(f"{target}/{MODEL_NAMES[target_name]}")
+    spark.createDataFrame([(t,) for t in models], "target string").coalesce(1).write.json(f"{target}/{SAVED}")
     return target
 
 
 def load_models(folder: str, targets: list[str] | None = None) -> dict[str, PipelineModel]:
-    """Load the latest complete set of saved pipelines once."""
-    found = saved_models(folder)
-    if found is None:
-        raise FileNotFoundError(f"no saved models below {folder}")
-    return {t: PipelineModel.load(f"{found}/{MODEL_NAMES[t]}") for t in (targets or TARGETS)}
+    """Load the latest saved model of each target once."""
+    found, targets = saved_models(folder), TARGETS if targets is None else targets
+    if missing := [t for t in targets if t not in found]:
+        raise FileNotFoundError(f"no saved models of {', '.join(missing)} below {folder}")
+    return {t: PipelineModel.load(found[t]) for t in targets}
 
 
 def tree_model(model: PipelineModel) -> GBTRegressionModel:
@@ -116,6 +116,26 @@ def log_rmse(features: DataFrame, model: PipelineModel, target: str) -> DataFram
     return scored.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
+def refresh_models(folder: str, rows: DataFrame, test: DataFrame, **overrides) -> list[tuple[str, float | None, float | None, bool]]:
+    """Fit new models on ``rows`` and put each into service if it predicts ``test`` better than the one it replaces.
+
+    The models in service are those saved below ``folder``. Each target is
+    decided by itself. Returns per target: log-scale error of the current and the
+    new model on ``test``, and whether the new one replaced it. An error is None
+    without test rows or without a model; a model that has an error beats one
+    that has none.
+    """
+    current = load_models(folder, list(saved_models(folder)))
+    new = {} if rows.isEmpty() else train_models(rows, **overrides)
+    found = []
+    for t in TARGETS:
+        before, after = (log_rmse(test, models[t], t).first()["rmse"] if t in models else None for models in (current, new))
+        found.append((t, before, after, after is not None and (before is None or after < before)))
+    if promoted := {t: new[t] for t, _, _, better in found if better}:
+        save_models(promoted, folder, overwrite=True)
+    return found
+
+
 def factor_shares(models: dict[str, PipelineModel]) -> list[tuple[str, str, float, int]]:
     """Per model and feature: target, feature, its share of the drop in squared error over all splits, and its rank."""
     rows = []

@@ -10,11 +10,11 @@ those nine columns rather than computed again.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunereach.functions.counts import to_count
-from tunereach.ml.models import assembler, tree_model
+from tunereach.ml.models import assembler, predict, tree_model
 from tunereach.schemas import FEATURES, SCENARIOS, TARGETS
 
 BASE_FEATURES = FEATURES[:-1]
@@ -103,6 +103,24 @@ def scored_uploads(winners: DataFrame, models: dict[str, PipelineModel]) -> Data
     return scored.select(*[c for c in SCORED_COLUMNS if c in scored.columns], *extra)
 
 
+def publishing_plan(channels: DataFrame, models: dict[str, PipelineModel], year: int, month: int) -> DataFrame:
+    """Per channel, each weekday and music category of a month with its predictions, ranked by predicted views.
+
+    Predictions depend on a channel's subscribers alone, which the platform
+    rounds to three digits. So each distinct number is scored once, however many
+    channels share it. Ties go to the smaller category, then the earlier
+    weekday. Channels with unknown subscribers are left out.
+    """
+    known = channels.filter(F.col("total_subscribers").isNotNull()).select("channel_id", "total_subscribers")
+    choices = (known.select("total_subscribers").distinct()
+               .withColumns({"year": F.lit(year), "month": F.lit(month), "day_of_week": F.explode(F.sequence(F.lit(1), F.lit(7)))})
+               .withColumn("music_track", F.explode(F.array(*[F.lit(value) for _, value in SCENARIOS]))))
+    best = Window.partitionBy("total_subscribers").orderBy(F.desc("predicted_views"), "music_track", "day_of_week")
+    ranked = predict(choices, models, rounded=True).withColumn("rank", F.row_number().over(best))
+    return known.join(ranked, "total_subscribers").select(
+        "channel_id", "day_of_week", "music_track", "total_subscribers", *[f"predicted_{t}" for t in TARGETS], "rank")
+
+
 def document() -> Column:
     """The JSON document of a scored row: a key for each of its columns, nulls left out, the publish time in UTC."""
     return F.to_json(F.struct(*SCORED_COLUMNS), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})

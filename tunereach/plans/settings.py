@@ -14,3 +14,8 @@ TOP_TITLES = 20
 TOP_CHANNELS = 10
 SEARCH_UNITS = 100
 DAILY_QUOTA = 10_000
+GAIN_HOURS = 168
+SUGGESTIONS = 10
+PLAN_YEAR, PLAN_MONTH = 2026, 6
+# Models in service were fitted on videos collected up to the first date; a refresh may use those up to the second.
+IN_SERVICE_UNTIL, REFRESH_UNTIL = "2025-03-01T00:00:00Z", "2026-03-01T00:00:00Z"

@@ -5,13 +5,13 @@ from __future__ import annotations
 import threading
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunereach.functions.instants import utc_date
 from tunereach.ml import features as fe
 from tunereach.ml import models as md
-from tunereach.plans.settings import HOLDOUT_FROM
+from tunereach.plans.settings import HOLDOUT_FROM, IN_SERVICE_UNTIL, REFRESH_UNTIL
 from tunereach.schemas import TARGETS
 from tunereach.session import scratch_path
 from tunereach.sources.tables import TRAINING, read_table
@@ -114,6 +114,31 @@ def model_holdout_error(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def refresh_models_at(spark: SparkSession, rows: DataFrame, folder: str, **overrides) -> DataFrame:
+    """Refresh the models saved below ``folder``, after fitting those in service where none are saved yet.
+
+    ``rows`` comes from :func:`tunereach.ml.features.training_rows`. Videos
+    collected before a refresh train, those published since then test.
+    """
+    def since(column: str, start: str) -> Column:
+        return F.col(column) >= F.lit(start).try_cast("timestamp")
+
+    current, candidate = rows.filter(~since("collected_at", IN_SERVICE_UNTIL)), rows.filter(~since("collected_at", REFRESH_UNTIL))
+    test = rows.filter(since("collected_at", REFRESH_UNTIL) & since("published_ts", REFRESH_UNTIL))
+    counts = [part.count() for part in (current, candidate, test)]
+    if counts[0] and not md.saved_models(folder):
+        md.save_models(md.train_models(current.select(*fe.FEATURE_COLUMNS), **overrides), folder)
+    found = md.refresh_models(folder, candidate.select(*fe.FEATURE_COLUMNS), test.select(*fe.FEATURE_COLUMNS), **overrides)
+    return spark.createDataFrame([(target, *counts, *rest) for target, *rest in found],
+                                 "target string, current_rows long, candidate_rows long, test_rows long, current_rmse double, "
+                                 "candidate_rmse double, promoted boolean")
+
+
+def refresh_models(spark: SparkSession, root: str) -> DataFrame:
+    """Retrain on newer videos; each model goes into service only if it predicts the latest videos better."""
+    return refresh_models_at(spark, fe.training_rows(labelled(spark, root)), scratch_path(spark, "models-in-service"))
+
+
 def virality_factors(spark: SparkSession, root: str) -> DataFrame:
     """How much each feature drives the predicted views, likes and comments, ranked per target."""
     return spark.createDataFrame(md.factor_shares(models_for(spark, root)),
