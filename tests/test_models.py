@@ -125,3 +125,33 @@ def test_refresh_fits_on_videos_collected_before_the_latest(spark, small, scratc
     assert all(r["promoted"] == (r["candidate_rmse"] < r["current_rmse"]) for r in found)
     latest = {t: p.split("/")[-2][-1] for t, p in md.saved_models(scratch).items()}
     assert latest == {r["target"]: "2" if r["promoted"] else "1" for r in found}
+
+
+def _made_up_videos(spark, subscribers):
+    """Made-up training rows: every mix of few feature values, five videos each."""
+    rows = spark.range(3000).selectExpr(
+        "cast(id as string) video_id", f"cast({subscribers} as long) total_subscribers", "cast(2024 + id % 2 as int) year",
+        "cast(1 + id % 3 as int) month", "cast(1 + id % 5 as int) day_of_week", "cast(id % 3 as int) music_track")
+    return rows.selectExpr("*", *[f"ln(1 + total_subscribers * (1 + music_track) + hash(id_{t}) % 7 + 7) label_{t}".replace(
+        f"id_{t}", f"video_id, '{t}'") for t in ("views", "likes", "comments")])
+
+
+def test_fit_on_summed_rows_equals_fit_on_all(spark, monkeypatch):
+    from tunereach.ml import models as md
+
+    rows = _made_up_videos(spark, "10 * (1 + id % 7)").persist()
+    predictions = []
+    for limit in (10_000, 100):
+        monkeypatch.setattr(md, "SINGLE_ROWS", limit)
+        model = md.train_models(rows, ["views"], maxIter=3, maxDepth=3)["views"]
+        predictions.append([r[0] for r in model.transform(rows).orderBy("video_id").select("prediction").collect()])
+    assert predictions[0] == pytest.approx(predictions[1], abs=1e-6)
+
+
+def test_summed_rows_do_not_grow_with_the_data(spark):
+    from tunereach.ml import models as md
+
+    rows = _made_up_videos(spark, "id * id")
+    summed = md.summed_rows(rows, 8)
+    assert summed.select("total_subscribers").distinct().count() <= 8
+    assert summed.agg({"rows": "sum"}).first()[0] == 3000
