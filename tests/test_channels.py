@@ -2,6 +2,11 @@
 
 import datetime as dt
 import json
+import random
+import time
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from tunereach.operators import channels as cn
 
@@ -59,3 +64,31 @@ def test_songs_of_channels_with_similar_taste(spark):
     # "d" shares nothing; "e" shares its only title with "b", which uses no other hit
     assert sorted(tuple(r) for r in rows) == [
         ("a", 1, "hit1", 2), ("a", 2, "hit2", 1), ("b", 1, "hit2", 1), ("b", 2, "hit3", 1), ("c", 1, "hit1", 1)]
+
+
+def test_suggestions_equal_a_full_comparison_of_channels(spark):
+    """Made-up tastes, with so few columns that most channels must be compared with all others, in many blocks."""
+    draw = random.Random(5)
+    taste = {f"c{k}": {f"t{int(40 * draw.random() ** 2)}" for _ in range(draw.randint(1, 12))} for k in range(60)}
+    charting = {f"t{k}" for k in range(0, 45, 2)}
+    expected = []
+    for channel, own in taste.items():
+        scores = Counter()
+        for other in taste.values():
+            scores.update({t: len(own & other) for t in other & charting - own})
+        best = sorted((-score, t) for t, score in scores.items() if score)[:4]
+        expected += [(channel, k, t, -score) for k, (score, t) in enumerate(best, 1)]
+    uses = spark.createDataFrame([(c, t) for c, titles in taste.items() for t in titles], "channel_id string, title_nfc string")
+    rows = cn.song_suggestions(uses, spark.createDataFrame([(t,) for t in charting], "title_nfc string"), 4, width=3).collect()
+    assert sorted(tuple(r) for r in rows) == sorted(expected)
+
+
+def test_suggestions_never_pair_all_titles_of_a_channel(spark):
+    """Two made-up channels use 30,000 titles, 10,000 of them charting: 600 million pairs, which take minutes."""
+    titles = spark.range(30_000).select(F.format_string("t%05d", "id").alias("title_nfc"))
+    uses = (titles.withColumn("channel_id", F.explode(F.array(F.lit("a"), F.lit("b"))))
+            .unionByName(spark.createDataFrame([("c", "t00000"), ("c", "t29999")], "channel_id string, title_nfc string")))
+    start = time.monotonic()
+    rows = cn.song_suggestions(uses, titles.filter("title_nfc < 't10000'"), 10).collect()
+    assert sorted(tuple(r) for r in rows) == [("c", k, f"t{k:05d}", 4) for k in range(1, 11)]
+    assert time.monotonic() - start < 90

@@ -6,16 +6,18 @@ than plans that parse JSON anew each time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunereach.functions.instants import parse_instant, utc_date
 from tunereach.functions.jsontext import parse_object, with_parsed
+from tunereach.session import shared_dir
 
 LISTING = ("struct<items: array<struct<id: struct<videoId: string>, snippet: struct<publishedAt: string>>>, "
            "pageInfo: struct<resultsPerPage: string>>")
 LONG_MIN = -2 ** 63
 HOUR_MICROS = 3_600_000_000
+COLUMNS = 90  # Spark compiles steps over rows of up to 100 columns
 
 
 # -- views around uploads -------------------------------------------------------
@@ -105,22 +107,69 @@ def removed_videos(listed: DataFrame) -> DataFrame:
 
 # -- songs to try --------------------------------------------------------------------
 
-def song_suggestions(uses: DataFrame, charting: DataFrame, n: int) -> DataFrame:
+def _flags(rows: DataFrame, keys: list[str], width: int) -> DataFrame:
+    """Per ``keys``, a column for each ``place`` below ``width``: how many rows hold it."""
+    return rows.groupBy(*keys).agg(*[F.count_if(F.col("place") == k).alias(f"at_{k}") for k in range(width)])
+
+
+def _sums(width: int) -> list[Column]:
+    return [F.coalesce(F.sum(f"at_{k}"), F.lit(0)).alias(f"at_{k}") for k in range(width)]
+
+
+def _scores(width: int) -> Column:
+    """The columns of :func:`_flags` as rows of ``place`` and ``score``."""
+    return F.inline(F.array(*[F.struct(F.lit(k).alias("place"), F.col(f"at_{k}").alias("score")) for k in range(width)]))
+
+
+def song_suggestions(uses: DataFrame, charting: DataFrame, n: int, width: int = COLUMNS) -> DataFrame:
     """The ``n`` charting titles that channels with similar taste use and a channel does not, best first.
 
     ``uses`` has distinct ``channel_id`` and ``title_nfc``, ``charting`` distinct
     ``title_nfc``. A title's score adds up, over the channels that use it, how many
-    titles they share with the channel. That equals the sum, over the channel's
-    own titles, of how many channels use both; so channels are never compared with
-    each other, and work is bounded by uses times charting titles. Ties go to the
-    title that comes first by code points.
+    titles they share with the channel. Ties go to the title that comes first by
+    code points.
+
+    Every channel gets scores for the ``width`` most used charting titles, a column
+    for each, so that work grows with ``uses``. Two titles never share more channels
+    than the rarer one has, which bounds the scores of all other titles. Only
+    channels where one of those could be among the best are compared with all others.
+    """
+    spark = uses.sparkSession
+    users = uses.groupBy("title_nfc").agg(F.count(F.lit(1)).alias("users"))
+    taste = uses.join(users.filter("users > 1"), "title_nfc")
+    top = users.join(charting, "title_nfc").orderBy(F.desc("users"), "title_nfc").limit(width + 1).collect()
+    most_left = top[width]["users"] if len(top) > width else 0
+    popular = F.broadcast(spark.createDataFrame([(k, r["title_nfc"]) for k, r in enumerate(top[:width])], "place int, title_nfc string"))
+
+    together = taste.join(_flags(uses.join(popular, "title_nfc"), ["channel_id"], width), "channel_id").groupBy("title_nfc").agg(*_sums(width))
+    shared_dir(spark)
+    scored = (taste.join(together, "title_nfc", "left").groupBy("channel_id")
+              .agg(F.sum(F.least("users", F.lit(most_left))).alias("bound"), *_sums(width)).checkpoint())
+    found = (scored.select("channel_id", _scores(width)).filter("score > 0").join(popular, "place")
+             .select("channel_id", "title_nfc", "score").join(uses, ["channel_id", "title_nfc"], "left_anti"))
+    rank = F.row_number().over(Window.partitionBy("channel_id").orderBy(F.desc("score"), "title_nfc"))
+    if most_left:
+        last = found.withColumn("rank", rank).filter(F.col("rank") == n).select("channel_id", F.col("score").alias("least"))
+        unsure = (scored.select("channel_id", "bound").join(last, "channel_id", "left")
+                  .select("channel_id", "bound", F.coalesce("least", F.lit(1)).alias("least")).filter("bound >= least"))
+        rest = uses.join(charting, "title_nfc").join(popular, "title_nfc", "left_anti")
+        found = found.unionByName(_compared(unsure.drop("bound").checkpoint(), taste, rest, width)
+                                  .join(uses, ["channel_id", "title_nfc"], "left_anti"))
+    return found.withColumn("rank", rank).filter(F.col("rank") <= n).select("channel_id", "rank", "title_nfc", "score")
+
+
+def _compared(wanted: DataFrame, taste: DataFrame, hits: DataFrame, width: int) -> DataFrame:
+    """Scores, from ``least`` up, of the titles in ``hits`` for the ``wanted`` channels, compared with all others.
+
+    ``width`` channels at a time share a block, with a column for each.
     """
-    shared = uses.groupBy("title_nfc").agg(F.count(F.lit(1)).alias("channels")).filter("channels > 1")
-    taste = uses.join(shared, "title_nfc", "left_semi")
-    hits = uses.join(charting, "title_nfc", "left_semi").select("channel_id", F.col("title_nfc").alias("hit"))
-    together = taste.join(hits, "channel_id").groupBy("title_nfc", "hit").agg(F.count(F.lit(1)).alias("channels"))
-    scores = (taste.join(together, "title_nfc").groupBy("channel_id", "hit").agg(F.sum("channels").alias("score"))
-              .join(hits, ["channel_id", "hit"], "left_anti"))
-    best = Window.partitionBy("channel_id").orderBy(F.desc("score"), "hit")
-    return (scores.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n)
-            .select("channel_id", "rank", F.col("hit").alias("title_nfc"), "score"))
+    group = F.pmod(F.xxhash64("channel_id"), F.lit(wanted.count() // (8 * width) + 1))
+    number = F.row_number().over(Window.partitionBy("group").orderBy("channel_id")) - 1
+    wanted = (wanted.withColumn("group", group).withColumn("number", number)
+              .select("channel_id", "least", F.struct("group", F.floor(F.col("number") / width).alias("part")).alias("block"),
+                      (F.col("number") % width).alias("place")))
+    own = _flags(wanted.join(taste, "channel_id"), ["block", "title_nfc"], width)
+    alike = own.join(taste, "title_nfc").groupBy("block", "channel_id").agg(*_sums(width))
+    scored = alike.join(hits, "channel_id").groupBy("block", "title_nfc").agg(*_sums(width))
+    return (scored.select("block", "title_nfc", _scores(width)).filter("score > 0").join(wanted, ["block", "place"])
+            .filter("score >= least").select("channel_id", "title_nfc", "score"))
